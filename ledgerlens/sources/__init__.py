@@ -7,6 +7,7 @@ from ledgerlens.sources.loader import (
     read_named,
     read_table,
     read_tables,
+    stream_path,
     table_path,
 )
 from ledgerlens.sources.schemas import ALL_TABLES, CARD_TABLES, COMMERCE_TABLES, SCHEME_TABLES
@@ -22,5 +23,6 @@ __all__ = [
     "read_named",
     "read_table",
     "read_tables",
+    "stream_path",
     "table_path",
 ]

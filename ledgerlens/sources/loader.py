@@ -85,6 +85,15 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
+def stream_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """File pattern for streaming table ``name`` from ``root``.
+
+    A stream source needs a folder or a pattern, not a single file; the pattern
+    matches both one ``<name>.<fmt>`` file and a folder of that name.
+    """
+    return os.path.join(root, f"{name}.{fmt}*")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                table: str | None = None) -> DataFrame:
     """Read one raw table with its declared schema.
