@@ -110,6 +110,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
                 .option("header", True)
                 .option("enforceSchema", False)
                 .option("mode", "FAILFAST")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     if fmt == "json":
         raw = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
