@@ -14,12 +14,14 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 @pytest.fixture(scope="session")
 def spark():
+    warehouse = tempfile.mkdtemp(prefix="ledgerlens-test-warehouse-")
     session = (SparkSession.builder.master("local[*]")
                .appName("ledgerlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.warehouse.dir", warehouse)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
