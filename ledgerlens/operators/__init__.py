@@ -12,8 +12,10 @@ from ledgerlens.operators.ranking import (
     ascending,
     descending,
     first_per_group,
+    first_rows,
     leading_tile_rows,
     leading_tiles,
+    tile_rows,
     top_rows,
 )
 
@@ -26,10 +28,12 @@ __all__ = [
     "descending",
     "fill_hours",
     "first_per_group",
+    "first_rows",
     "hour_index",
     "leading_tile_rows",
     "leading_tiles",
     "reliable_checkpoint",
+    "tile_rows",
     "top_rows",
     "with_previous",
 ]

@@ -64,16 +64,14 @@ def leading_tile_rows(total: Column, tiles: int, keep: int) -> Column:
     return F.lit(keep) * F.floor(total / F.lit(tiles)) + F.least(F.lit(keep), total % F.lit(tiles))
 
 
-def leading_tiles(df: DataFrame, order: Sequence[Column], tiles: int = 100, keep: int = 5) -> DataFrame:
-    """Rows of ``df`` in tiles 1..``keep`` of ``ntile(tiles)`` over ``order``.
+def _numbered(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
+    """``df`` sorted by ``order`` with a global 1-based ``_rank``, and its row count.
 
-    ``order`` must be a total order (end it with a unique column). The result equals
-    ``ntile(tiles).over(Window.orderBy(*order)) <= keep`` without moving every row to
-    one partition: a range-partitioned sort, a checkpoint that fixes the sorted
-    partitions, then row numbers from per-partition counts (one small row per
-    partition, so the offsets table is bounded by the partition count).
+    A range-partitioned sort spreads the rows over all tasks; a checkpoint fixes the
+    sorted partitions so that counting them and numbering them see the same rows;
+    the rank is the partition's offset plus the row's position inside it. The offsets
+    table has one row per partition, so it is bounded and broadcast.
     """
-    columns = df.columns
     fixed = reliable_checkpoint(df.orderBy(*order))
     numbered = (fixed
                 .withColumn("_part", F.spark_partition_id())
@@ -81,13 +79,51 @@ def leading_tiles(df: DataFrame, order: Sequence[Column], tiles: int = 100, keep
     per_part = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
-        "_part",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
-    )
-    # The offsets table has one row per partition of the sorted data: bounded and tiny.
-    ranked = numbered.join(F.broadcast(offsets), "_part").withColumn(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"), "_rows")
+    total = sum(r["_rows"] for r in offsets.select("_rows").collect())
+    ranked = numbered.join(F.broadcast(offsets.drop("_rows")), "_part").withColumn(
         "_rank",
         F.col("_offset") + (F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)) + F.lit(1),
     )
-    return ranked.filter(F.col("_rank") <= leading_tile_rows(F.col("_total"), tiles, keep)).select(*columns)
+    return ranked, total
+
+
+def first_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order`` (a total order), for a k that grows with the data."""
+    ranked, _ = _numbered(df, order)
+    return ranked.filter(F.col("_rank") <= k).select(*df.columns)
+
+
+def tile_rows(n: int, tiles: int, keep: int) -> int:
+    """Rows in tiles 1..keep when ``n`` rows split into ``tiles`` near-equal tiles."""
+    return keep * (n // tiles) + min(keep, n % tiles)
+
+
+def leading_tiles(df: DataFrame, order: Sequence[Column], tiles: int = 100, keep: int = 5,
+                  prune_on: str | None = None, relative_error: float = 0.001) -> DataFrame:
+    """Rows of ``df`` in tiles 1..``keep`` of ``ntile(tiles)`` over ``order``.
+
+    ``order`` must be a total order (end it with a unique column). The result equals
+    ``ntile(tiles).over(Window.orderBy(*order)) <= keep`` without moving every row to
+    one partition.
+
+    With ``prune_on`` (a numeric column that ``order`` sorts first, descending with
+    NULLs last) only rows at or above an approximate quantile of that column are
+    sorted, about ``keep / tiles + 3 * relative_error`` of them. Those rows form an
+    upper set of the order, so their ranks are the global ranks; if they number fewer
+    than the rows wanted, the sort falls back to every row. The answer is exact either way.
+    """
+    key = F.col(prune_on) if prune_on else F.lit(None)
+    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("m")).first()
+    k = tile_rows(counts["n"], tiles, keep)
+    if k == 0:
+        return df.limit(0)
+    if prune_on and counts["m"] >= k:
+        share = 1.0 - k / counts["m"] - 3 * relative_error
+        if share > 0:
+            values = df.select(key.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+            (threshold,) = values.approxQuantile("_v", [share], relative_error)
+            ranked, total = _numbered(df.filter(key.cast("double") >= F.lit(threshold)), order)
+            if total >= k:
+                return ranked.filter(F.col("_rank") <= k).select(*df.columns)
+    return first_rows(df, order, k)

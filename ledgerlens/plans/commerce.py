@@ -149,7 +149,7 @@ def top_percent_customers(orders: DataFrame, lines: DataFrame, shoppers: DataFra
     order = [F.desc_nulls_last("spending"), F.asc_nulls_first(tie)]
     if by == "id":
         order.append(F.asc_nulls_first("name"))
-    return leading_tiles(spending, order, tiles=100, keep=percent)
+    return leading_tiles(spending, order, tiles=100, keep=percent, prune_on="spending")
 
 
 def completed_orders_per_customer(shoppers: DataFrame, orders: DataFrame, status: str = COMPLETED,
