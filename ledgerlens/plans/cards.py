@@ -22,7 +22,7 @@ from ledgerlens.functions.measures import (
     money_total,
     round_ratio,
 )
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small, rollup_by_dimension, small_sorted
 from ledgerlens.operators.periods import consecutive_month_counts
 from ledgerlens.operators.ranking import top_rows
 
@@ -52,10 +52,8 @@ def _chargebacks_per_payment(chargebacks: DataFrame) -> DataFrame:
 def daily_volume_and_value(payments: DataFrame, by_date: bool = False) -> DataFrame:
     """Payment count and rounded value per day of month (all months merged), or per date."""
     day = F.to_date("transaction_time") if by_date else F.dayofmonth("transaction_time")
-    return (payments.groupBy(day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("transaction_count"),
-                 money_total("amount").alias("transaction_value"))
-            .orderBy("day"))
+    return payments.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transaction_count"), money_total("amount").alias("transaction_value"))
 
 
 def approval_rate(payments: DataFrame) -> DataFrame:
@@ -74,19 +72,13 @@ def top_merchants_by_value(payments: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(totals, [F.desc_nulls_last("total_transaction"), F.asc_nulls_first("merchant_id")], n)
 
 
-def _amount_per_merchant(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("merchant_id").agg(
-        F.sum("amount").alias("_amount"), F.count("amount").alias("_amounts"))
-
-
 def avg_value_by_category(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Mean payment amount per merchant category; payments of unknown merchants drop."""
-    per_category = (_amount_per_merchant(payments)
-                    .join(_merchant_dim(merchants, "category"), "merchant_id")
-                    .groupBy("category")
-                    .agg(F.sum("_amount").alias("_amount"), F.sum("_amounts").alias("_amounts")))
-    return (per_category.select("category", exact_mean("_amount", "_amounts").alias("avg_value"))
-            .orderBy(F.desc_nulls_last("avg_value"), "category"))
+    per_category = rollup_by_dimension(
+        payments, merchants, "merchant_id", ["category"], [],
+        {"_amount": F.col("amount"), "_amounts": F.when(F.col("amount").isNotNull(), 1).otherwise(0)})
+    return small_sorted(per_category.select("category", exact_mean("_amount", "_amounts").alias("avg_value")),
+                        F.desc_nulls_last("avg_value"), "category")
 
 
 def recent_daily_counts(payments: DataFrame, days: int = 30, calendar: bool = False,
@@ -113,7 +105,7 @@ def recent_daily_counts(payments: DataFrame, days: int = 30, calendar: bool = Fa
     else:
         daily = daily.withColumn("_end", F.lit(as_of).cast("date"))
     window = F.datediff(F.col("_end"), F.col("day")).between(0, days - 1)
-    return daily.filter(window).select("day", "num_of_transactions").orderBy(F.desc("day"))
+    return small_sorted(daily.filter(window).select("day", "num_of_transactions"), F.desc("day"))
 
 
 def top_users_by_amount(payments: DataFrame, n: int = 20) -> DataFrame:
@@ -169,32 +161,29 @@ def fraud_rate(payments: DataFrame, flags: DataFrame) -> DataFrame:
     return totals.select(round_ratio("_flags", "_rows", digits=4).alias("fraud_rate"))
 
 
-def _flags_per_merchant(payments: DataFrame, flags: DataFrame) -> DataFrame:
+def _flagged_payments(payments: DataFrame, flags: DataFrame) -> DataFrame:
+    """Payment rows that carry a flag with a value, with how many such flags they carry."""
     flagged = _flags_per_payment(flags).filter(F.col("_flags") > 0)
-    return (payments.select("transaction_id", "merchant_id", "amount")
-            .join(flagged, "transaction_id")
-            .groupBy("merchant_id")
-            .agg(F.sum("_flags").alias("_flags"),
-                 F.sum(F.col("amount") * F.col("_flags")).alias("_flagged_amount")))
+    return payments.select("transaction_id", "merchant_id", "amount").join(flagged, "transaction_id")
 
 
 def merchant_fraud_counts(merchants: DataFrame, payments: DataFrame, flags: DataFrame) -> DataFrame:
     """Number of fraud flags on each merchant's payments, for every merchant (zeros kept)."""
-    counts = _flags_per_merchant(payments, flags).select("merchant_id", "_flags")
-    return (merchants.select("merchant_id", "merchant_name")
-            .join(counts, "merchant_id", "left")
-            .select("merchant_id", "merchant_name",
-                    F.coalesce(F.col("_flags"), F.lit(0)).cast("long").alias("fraud_count"))
-            .orderBy(F.desc("fraud_count"), "merchant_id"))
+    counts = _flagged_payments(payments, flags).groupBy("merchant_id").agg(F.sum("_flags").alias("_flags"))
+    joined = (merchants.select("merchant_id", "merchant_name")
+              .join(counts, "merchant_id", "left")
+              .select("merchant_id", "merchant_name",
+                      F.coalesce(F.col("_flags"), F.lit(0)).cast("long").alias("fraud_count")))
+    return small_sorted(joined, F.desc("fraud_count"), "merchant_id")
 
 
 def fraud_value_by_category(merchants: DataFrame, payments: DataFrame, flags: DataFrame) -> DataFrame:
     """Total amount of flagged payments per category; a payment flagged twice counts twice."""
-    per_merchant = _flags_per_merchant(payments, flags)
-    return (per_merchant.join(_merchant_dim(merchants, "category"), "merchant_id")
-            .groupBy("category")
-            .agg(money_total("_flagged_amount").alias("fraud_amount"))
-            .orderBy(F.desc_nulls_last("fraud_amount"), "category"))
+    per_category = rollup_by_dimension(_flagged_payments(payments, flags), merchants, "merchant_id", ["category"],
+                                       [], {"_amount": F.col("amount") * F.col("_flags")})
+    return small_sorted(
+        per_category.select("category", F.round("_amount", 2).cast(AMOUNT_TOTAL).alias("fraud_amount")),
+        F.desc_nulls_last("fraud_amount"), "category")
 
 
 def repeat_fraud_users(cardholders: DataFrame, payments: DataFrame, flags: DataFrame,
@@ -239,32 +228,29 @@ def chargeback_rate_of_approved(chargebacks: DataFrame, payments: DataFrame) ->
     return totals.select(round_ratio("_cb", "_ok", digits=4).alias("chargeback_rate"))
 
 
-def _chargebacks_per_merchant(chargebacks: DataFrame, payments: DataFrame) -> DataFrame:
+def _charged_payments(chargebacks: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment rows with chargebacks, each with the summed amount of its transaction's chargebacks."""
     per_tx = _chargebacks_per_payment(chargebacks)
-    return (payments.select("transaction_id", "merchant_id")
-            .join(per_tx, "transaction_id")
-            .groupBy("merchant_id")
-            .agg(F.sum("_cb_amount").alias("_cb_amount")))
+    return payments.select("transaction_id", "merchant_id").join(per_tx, "transaction_id")
 
 
 def merchant_chargeback_totals(chargebacks: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Total chargeback amount per merchant (by id; two merchants sharing a name stay apart)."""
-    return (_chargebacks_per_merchant(chargebacks, payments)
-            .join(_merchant_dim(merchants, "merchant_name"), "merchant_id")
-            .select("merchant_name",
-                    F.round("_cb_amount", 2).cast(AMOUNT_TOTAL).alias("total_chargeback"))
-            .orderBy(F.desc_nulls_last("total_chargeback"), "merchant_name"))
+    per_merchant = (_charged_payments(chargebacks, payments)
+                    .groupBy("merchant_id").agg(F.sum("_cb_amount").alias("_cb_amount")))
+    totals = (per_merchant.join(_merchant_dim(merchants, "merchant_name"), "merchant_id")
+              .select("merchant_name", F.round("_cb_amount", 2).cast(AMOUNT_TOTAL).alias("total_chargeback")))
+    return small_sorted(totals, F.desc_nulls_last("total_chargeback"), "merchant_name")
 
 
 def category_chargeback_rate(chargebacks: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Each category's share of all chargeback money, from totals rounded to cents."""
-    per_category = (_chargebacks_per_merchant(chargebacks, payments)
-                    .join(_merchant_dim(merchants, "category"), "merchant_id")
-                    .groupBy("category")
-                    .agg(money_total("_cb_amount").alias("_total")))
+    per_category = rollup_by_dimension(_charged_payments(chargebacks, payments), merchants, "merchant_id",
+                                       ["category"], [], {"_amount": F.col("_cb_amount")})
+    totals = per_category.withColumn("_total", F.round("_amount", 2))
     # One row per category: the window over all of them is small.
-    shares = per_category.withColumn("_all", F.sum("_total").over(Window.partitionBy()))
-    return (shares.orderBy(F.desc_nulls_last("_total"), "category")
+    shares = totals.withColumn("_all", F.sum("_total").over(Window.partitionBy()))
+    return (shares.sortWithinPartitions(F.desc_nulls_last("_total"), "category")
             .select("category", round_ratio(cents("_total"), cents("_all")).alias("chargeback_rate")))
 
 
@@ -272,24 +258,20 @@ def category_chargeback_rate_of_approved(chargebacks: DataFrame, payments: DataF
                                          merchants: DataFrame) -> DataFrame:
     """Chargebacks per 100 approved payments within each merchant category."""
     per_tx = _chargebacks_per_payment(chargebacks).select("transaction_id", "_cb_rows")
-    per_merchant = (payments.select("transaction_id", "merchant_id", "status")
-                    .join(per_tx, "transaction_id", "left")
-                    .groupBy("merchant_id")
-                    .agg(F.sum(F.coalesce(F.col("_cb_rows"), F.lit(0))).alias("_cb"),
-                         count_when(F.col("status") == APPROVED).alias("_ok")))
-    per_category = (per_merchant.join(_merchant_dim(merchants, "category"), "merchant_id")
-                    .groupBy("category")
-                    .agg(F.sum("_cb").alias("_cb"), F.sum("_ok").alias("_ok")))
-    return (per_category.select("category", round_ratio("_cb", "_ok").alias("chargeback_rate"))
-            .orderBy(F.desc_nulls_last("chargeback_rate"), "category"))
+    rows = payments.select("transaction_id", "merchant_id", "status").join(per_tx, "transaction_id", "left")
+    per_category = rollup_by_dimension(
+        rows, merchants, "merchant_id", ["category"], [],
+        {"_cb": F.coalesce(F.col("_cb_rows"), F.lit(0)),
+         "_ok": F.when(F.col("status") == APPROVED, 1).otherwise(0)})
+    return small_sorted(per_category.select("category", round_ratio("_cb", "_ok").alias("chargeback_rate")),
+                        F.desc_nulls_last("chargeback_rate"), "category")
 
 
 def monthly_active_users(payments: DataFrame) -> DataFrame:
     """Exact distinct non-NULL users per calendar month."""
     return (payments.groupBy(F.year("transaction_time").alias("year"),
                              F.month("transaction_time").alias("month"))
-            .agg(F.countDistinct("user_id").alias("active_users"))
-            .orderBy("year", "month"))
+            .agg(F.countDistinct("user_id").alias("active_users")))
 
 
 def monthly_active_users_approx(payments: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -301,22 +283,22 @@ def monthly_active_users_approx(payments: DataFrame, relative_error: float = 0.0
     return (payments.groupBy(F.year("transaction_time").alias("year"),
                              F.month("transaction_time").alias("month"))
             .agg(F.approx_count_distinct("user_id", relative_error).cast("double")
-                 .alias("active_users_estimate"))
-            .orderBy("year", "month"))
+                 .alias("active_users_estimate")))
 
 
 def monthly_retention(payments: DataFrame) -> DataFrame:
     """Users active in a calendar month and again in the next, labelled by the first month."""
     counts = consecutive_month_counts(payments, "user_id", "transaction_time")
-    return (counts.select("retained_users", F.month("month").alias("month"), F.year("month").alias("year"))
-            .orderBy("year", "month"))
+    return small_sorted(
+        counts.select("retained_users", F.month("month").alias("month"), F.year("month").alias("year")),
+        "year", "month")
 
 
 def monthly_retention_by_start(payments: DataFrame) -> DataFrame:
     """As ``monthly_retention``, with the first month's start date as ``yyyy-MM-01`` text."""
     counts = consecutive_month_counts(payments, "user_id", "transaction_time")
-    return (counts.orderBy("month")
-            .select("retained_users", F.date_format("month", "yyyy-MM-dd").alias("month")))
+    return small_sorted(counts, "month").select(
+        "retained_users", F.date_format("month", "yyyy-MM-dd").alias("month"))
 
 
 def user_spend_spikes(payments: DataFrame, above_pct: float = 200, adjacent: bool = False) -> DataFrame:
@@ -346,14 +328,12 @@ def user_spend_spikes(payments: DataFrame, above_pct: float = 200, adjacent: boo
 
 def category_revenue_share(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """Payment value per category and its percentage of the total, from unrounded sums."""
-    per_category = (_amount_per_merchant(payments)
-                    .join(_merchant_dim(merchants, "category"), "merchant_id")
-                    .groupBy("category")
-                    .agg(F.sum("_amount").alias("_amount")))
+    per_category = rollup_by_dimension(payments, merchants, "merchant_id", ["category"], [],
+                                       {"_amount": F.col("amount")})
     # One row per category: the window over all of them is small.
     shares = per_category.withColumn("_all", F.sum("_amount").over(Window.partitionBy()))
     return shares.select(
         "category",
         F.round("_amount", 2).cast(AMOUNT_TOTAL).alias("revenue"),
         round_ratio(cents("_amount"), cents("_all")).alias("category_contribution"),
-    ).orderBy(F.desc_nulls_last("revenue"), "category")
+    )

@@ -25,7 +25,7 @@ from ledgerlens.functions.measures import (
     money_total,
     round_ratio,
 )
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.joins import broadcast_if_small, small_sorted
 from ledgerlens.operators.periods import with_previous
 from ledgerlens.operators.ranking import (
     ascending,
@@ -72,13 +72,14 @@ def monthly_revenue(lines: DataFrame, orders: DataFrame, by_year: bool = False)
     valued = _dated_line_values(lines, orders, "left")
     keys = ([F.year("order_date").alias("year")] if by_year else []) + [F.month("order_date").alias("month")]
     order = ["year", "month"] if by_year else ["month"]
-    return valued.groupBy(*keys).agg(_revenue("_value").alias("revenue")).orderBy(*order)
+    return small_sorted(valued.groupBy(*keys).agg(_revenue("_value").alias("revenue")), *order)
 
 
 def yearly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue per year of the order date; lines without an order form the NULL year."""
     valued = _dated_line_values(lines, orders, "left")
-    return valued.groupBy(F.year("order_date").alias("year")).agg(_revenue("_value").alias("revenue")).orderBy("year")
+    return small_sorted(
+        valued.groupBy(F.year("order_date").alias("year")).agg(_revenue("_value").alias("revenue")), "year")
 
 
 def _monthly(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
@@ -168,8 +169,8 @@ def completed_orders_per_customer(shoppers: DataFrame, orders: DataFrame, status
 def city_revenue(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Revenue per customer city; a city without any line value has NULL, not 0."""
     spend = shoppers.select("customer_id", "city").join(_spend_per_customer(orders, lines), "customer_id", "left")
-    return (spend.groupBy("city").agg(_revenue("_spend").alias("revenue"))
-            .orderBy(F.desc_nulls_last("revenue"), "city"))
+    return small_sorted(spend.groupBy("city").agg(_revenue("_spend").alias("revenue")),
+                        F.desc_nulls_last("revenue"), "city")
 
 
 def product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -182,8 +183,8 @@ def product_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
 def product_category_revenue(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Revenue per product category; a category with no sold line has NULL."""
     joined = products.select("product_id", "category").join(_value_per_product(lines), "product_id", "left")
-    return (joined.groupBy("category").agg(_revenue("_value").alias("revenue"))
-            .orderBy(F.desc_nulls_last("revenue"), "category"))
+    return small_sorted(joined.groupBy("category").agg(_revenue("_value").alias("revenue")),
+                        F.desc_nulls_last("revenue"), "category")
 
 
 def average_order_value(lines: DataFrame, overall: bool = False) -> DataFrame:
@@ -222,24 +223,24 @@ def product_return_rate(products: DataFrame, lines: DataFrame, returns: DataFram
         F.countDistinct("return_id").alias("_returns"),
         F.sum(F.when(F.col("order_item_id").isNotNull(), F.col("_lines"))).alias("_joined"))
     names = broadcast_if_small(products.select("product_id", "product_name"))
-    return (per_product.join(names, "product_id")
-            .select("product_id", "product_name", round_ratio("_returns", "_joined").alias("return_rate"))
-            .orderBy(F.desc_nulls_last("return_rate"), "product_id"))
+    rates = per_product.join(names, "product_id").select(
+        "product_id", "product_name", round_ratio("_returns", "_joined").alias("return_rate"))
+    return small_sorted(rates, F.desc_nulls_last("return_rate"), "product_id")
 
 
 def category_return_counts(products: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Distinct returns per product category with sales (zeros kept)."""
     categories = broadcast_if_small(products.select("product_id", "category"))
     joined = _lines_with_returns(lines, returns).join(categories, "product_id")
-    return (joined.groupBy("category").agg(F.countDistinct("return_id").alias("return_items"))
-            .orderBy(F.desc("return_items"), "category"))
+    return small_sorted(joined.groupBy("category").agg(F.countDistinct("return_id").alias("return_items")),
+                        F.desc("return_items"), "category")
 
 
 def refund_trend(returns: DataFrame) -> DataFrame:
     """Number of returns and refunded amount per calendar month of the return date."""
-    return (returns.groupBy(F.month("return_date").alias("month"), F.year("return_date").alias("year"))
-            .agg(F.count("return_id").alias("num_of_returns"), money_total("refund_amount").alias("return_amount"))
-            .orderBy("year", "month"))
+    trend = returns.groupBy(F.month("return_date").alias("month"), F.year("return_date").alias("year")).agg(
+        F.count("return_id").alias("num_of_returns"), money_total("refund_amount").alias("return_amount"))
+    return small_sorted(trend, "year", "month")
 
 
 def top_product_per_category(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -249,7 +250,7 @@ def top_product_per_category(products: DataFrame, lines: DataFrame) -> DataFrame
                 .groupBy("category", "product_name").agg(_revenue("_value").alias("revenue")))
     best = first_per_group(per_name, ["category"],
                            descending("revenue") + ascending("product_name"), ["product_name", "revenue"])
-    return best.select("category", "product_name", "revenue", F.lit(1).alias("rank_category")).orderBy("category")
+    return best.select("category", "product_name", "revenue", F.lit(1).alias("rank_category"))
 
 
 def top_customer_per_city(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -260,4 +261,4 @@ def top_customer_per_city(shoppers: DataFrame, orders: DataFrame, lines: DataFra
         "customer_id", "full_name", "city", F.round("_spend", 2).cast(LINE_TOTAL).alias("revenue"))
     best = first_per_group(per_customer, ["city"],
                            descending("revenue") + ascending("customer_id"), ["full_name", "revenue"])
-    return best.select("full_name", "city", "revenue", F.lit(1).alias("customer_rank")).orderBy("city")
+    return best.select("full_name", "city", "revenue", F.lit(1).alias("customer_rank"))

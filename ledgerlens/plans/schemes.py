@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.measures import AMOUNT_TOTAL, count_when, money_total, round_ratio
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.functions.measures import AMOUNT_TOTAL, count_when, round_ratio
+from ledgerlens.operators.joins import broadcast_if_small, rollup_by_dimension, small_sorted
 from ledgerlens.operators.periods import fill_hours, with_previous
 from ledgerlens.operators.ranking import ascending, descending, first_per_group
 
@@ -32,7 +32,7 @@ def scheme_success_rate(payments: DataFrame) -> DataFrame:
     return per_scheme.select(
         "scheme", "total_transactions", "successful_transaction",
         round_ratio("successful_transaction", "total_transactions").alias("success_rate_percentage"),
-    ).orderBy(F.desc_nulls_last("success_rate_percentage"), "scheme")
+    )
 
 
 def scheme_failure_codes(payments: DataFrame, codes: dict[int, str] | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def hourly_timeout_surge(payments: DataFrame, code: int = TIMEOUT, fill_gaps: bo
     return ordered.select(
         "txn_date", "txn_hour", "timeout_count", "prev_hour_timeout",
         (F.col("timeout_count") - F.col("prev_hour_timeout")).alias("surge_difference"),
-    ).orderBy(F.desc("txn_date"), F.desc("txn_hour"))
+    )
 
 
 def hourly_timeout_counts(payments: DataFrame, code: int = TIMEOUT) -> DataFrame:
@@ -112,9 +112,8 @@ def merchant_sla_breaches(payments: DataFrame, merchants: DataFrame, below: floa
         cond = F.col("success_rate") < F.lit(float(below))
     if min_transactions is not None:
         cond = cond & (F.col("_rows") >= min_transactions)
-    return (rated.filter(cond)
-            .select("merchant_id", "country", "sla_target", "success_rate")
-            .orderBy("success_rate", "merchant_id"))
+    return small_sorted(rated.filter(cond).select("merchant_id", "country", "sla_target", "success_rate"),
+                        "success_rate", "merchant_id")
 
 
 def top_currency_per_country(payments: DataFrame, merchants: DataFrame, by: str = "amount") -> DataFrame:
@@ -122,16 +121,13 @@ def top_currency_per_country(payments: DataFrame, merchants: DataFrame, by: str
 
     Ties go to the smaller currency code; amounts are summed unconverted over all statuses.
     """
-    per_merchant = payments.groupBy("merchant_id", "currency").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_amount"))
-    master = broadcast_if_small(merchants.select("merchant_id", "country"))
-    per_country = (per_merchant.join(master, "merchant_id")
-                   .groupBy("country", "currency")
-                   .agg(F.sum("_rows").alias("tot_txn"), money_total("_amount").alias("tot_amount")))
+    sums = rollup_by_dimension(payments, merchants, "merchant_id", ["country"], ["currency"],
+                               {"tot_txn": F.lit(1), "_amount": F.col("amount")})
+    per_country = sums.withColumn("tot_amount", F.round("_amount", 2))
     lead = descending("tot_amount") if by == "amount" else descending("tot_txn")
     best = first_per_group(per_country, ["country"], lead + ascending("currency"),
                            ["currency", "tot_txn", "tot_amount"])
     return best.select(
         "country", "currency", F.col("tot_txn").cast("long").alias("tot_txn"),
         F.col("tot_amount").cast(AMOUNT_TOTAL).alias("tot_amount"), F.lit(1).alias("c_rank"),
-    ).orderBy("country")
+    )
