@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,8 +100,13 @@ def tile_rows(n: int, tiles: int, keep: int) -> int:
     return keep * (n // tiles) + min(keep, n % tiles)
 
 
+# Below this many rows a full sort is cheaper than the extra quantile pass.
+PRUNE_MIN_ROWS = 1_000_000
+
+
 def leading_tiles(df: DataFrame, order: Sequence[Column], tiles: int = 100, keep: int = 5,
-                  prune_on: str | None = None, relative_error: float = 0.001) -> DataFrame:
+                  prune_on: str | None = None, relative_error: float = 0.001,
+                  prune_min_rows: int = PRUNE_MIN_ROWS) -> DataFrame:
     """Rows of ``df`` in tiles 1..``keep`` of ``ntile(tiles)`` over ``order``.
 
     ``order`` must be a total order (end it with a unique column). The result equals
@@ -108,22 +114,31 @@ def leading_tiles(df: DataFrame, order: Sequence[Column], tiles: int = 100, keep
     one partition.
 
     With ``prune_on`` (a numeric column that ``order`` sorts first, descending with
-    NULLs last) only rows at or above an approximate quantile of that column are
-    sorted, about ``keep / tiles + 3 * relative_error`` of them. Those rows form an
-    upper set of the order, so their ranks are the global ranks; if they number fewer
-    than the rows wanted, the sort falls back to every row. The answer is exact either way.
+    NULLs last) and at least ``prune_min_rows`` rows, only rows at or above an
+    approximate quantile of that column are sorted, about ``keep / tiles + 3 *
+    relative_error`` of them. Those rows form an upper set of the order, so their
+    ranks are the global ranks; if they number fewer than the rows wanted, the sort
+    falls back to every row. The answer is exact either way.
+
+    ``df`` is persisted while its row count, the quantile and the sorted checkpoint
+    are taken, so its own plan runs once; the result reads only the checkpoint.
     """
-    key = F.col(prune_on) if prune_on else F.lit(None)
-    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("m")).first()
-    k = tile_rows(counts["n"], tiles, keep)
-    if k == 0:
-        return df.limit(0)
-    if prune_on and counts["m"] >= k:
-        share = 1.0 - k / counts["m"] - 3 * relative_error
-        if share > 0:
-            values = df.select(key.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-            (threshold,) = values.approxQuantile("_v", [share], relative_error)
-            ranked, total = _numbered(df.filter(key.cast("double") >= F.lit(threshold)), order)
-            if total >= k:
-                return ranked.filter(F.col("_rank") <= k).select(*df.columns)
-    return first_rows(df, order, k)
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        key = F.col(prune_on) if prune_on else F.lit(None)
+        counts = base.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("m")).first()
+        k = tile_rows(counts["n"], tiles, keep)
+        if k == 0:
+            return df.limit(0)
+        if prune_on and counts["m"] >= max(k, prune_min_rows):
+            share = 1.0 - k / counts["m"] - 3 * relative_error
+            if share > 0:
+                values = base.select(key.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+                (threshold,) = values.approxQuantile("_v", [share], relative_error)
+                ranked, total = _numbered(base.filter(key.cast("double") >= F.lit(threshold)), order)
+                if total >= k:
+                    return ranked.filter(F.col("_rank") <= k).select(*df.columns)
+        ranked, _ = _numbered(base, order)
+        return ranked.filter(F.col("_rank") <= k).select(*df.columns)
+    finally:
+        base.unpersist()

@@ -20,7 +20,7 @@ def test_leading_tiles_equal_ntile(spark, n, prune):
             for i in range(n)]
     df = spark.createDataFrame(rows, "name string, spending int").repartition(7)
     order = [F.desc_nulls_last("spending"), F.asc_nulls_first("name")]
-    got = sorted((r.name or "", r.spending or -1) for r in leading_tiles(df, order, 100, 5, prune_on=prune).collect())
+    got = sorted((r.name or "", r.spending or -1) for r in leading_tiles(df, order, 100, 5, prune_on=prune, prune_min_rows=0).collect())
     brute = df.withColumn("t", F.ntile(100).over(Window.orderBy(*order))).filter("t <= 5")
     want = sorted((r.name or "", r.spending or -1) for r in brute.collect())
     assert got == want
@@ -50,6 +50,6 @@ def test_pruned_tiles_on_mostly_null_values(spark):
     rows = [(f"n{i:04d}", None if i % 10 else i) for i in range(3000)]
     df = spark.createDataFrame(rows, "name string, spending int").repartition(5)
     order = [F.desc_nulls_last("spending"), F.asc_nulls_first("name")]
-    got = sorted(r.name for r in leading_tiles(df, order, 100, 5, prune_on="spending").collect())
+    got = sorted(r.name for r in leading_tiles(df, order, 100, 5, prune_on="spending", prune_min_rows=0).collect())
     brute = df.withColumn("t", F.ntile(100).over(Window.orderBy(*order))).filter("t <= 5")
     assert got == sorted(r.name for r in brute.collect())
