@@ -2,7 +2,9 @@
 
 ``root`` is a folder holding the raw tables as ``<table>.parquet``. Each function
 reads only the tables its report needs, with their declared schemas, and returns the
-report's DataFrame; nothing runs until the caller acts on it.
+report's DataFrame. The report runs when the caller acts on it; building it may run
+small jobs first (dimension size checks, and the sorted checkpoint of the top-tiles
+ranking).
 """
 
 from __future__ import annotations

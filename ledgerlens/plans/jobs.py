@@ -48,11 +48,14 @@ def load_tables(spark: SparkSession, source_root: str, database: str, tables: di
         for frame in frames.values():
             _force_parse(frame)
     ensure_database(spark, database)
-    counts = []
-    for name, frame in frames.items():
+
+    def write(name: str) -> tuple[str, int]:
         qualified = f"`{database}`.`{name}`"
-        frame.write.mode("overwrite").format("parquet").saveAsTable(qualified)
-        counts.append((name, spark.table(qualified).count()))
+        frames[name].write.mode("overwrite").format("parquet").saveAsTable(qualified)
+        return name, spark.table(qualified).count()
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        counts = list(pool.map(write, list(frames)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

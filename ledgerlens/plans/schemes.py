@@ -1,7 +1,8 @@
 """Payment-scheme reliability reports over ``scheme_payments`` and ``scheme_merchants``.
 
-Every function takes DataFrames with the declared schemas and returns a DataFrame;
-nothing runs until the caller acts. Text is compared exactly: ``'SUCCESS'`` or
+Every function takes DataFrames with the declared schemas and returns a DataFrame.
+Building one runs at most a small job (a size check before a broadcast); the report
+itself runs when the caller acts on it. Text is compared exactly: ``'SUCCESS'`` or
 ``'success '`` are not successes, and lower-case currency codes are not ``'AED'``.
 Repeated messages and resends count each time they occur.
 """
