@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.loader import read_named
@@ -16,8 +17,7 @@ from tests.compare import normalized
 
 def _split(df, folder, parts):
     """Write ``df`` as ``parts`` files in arrival order; return their paths in order."""
-    ordered = df.withColumn("_slice", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "transaction_id")))
+    ordered = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy("received_at", "transaction_id")))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"part-{i:03d}")
