@@ -85,4 +85,4 @@ def upsert_scheme_payment_state(spark: SparkSession, root: str) -> DataFrame:
     base = _fresh(spark, "upsert")
     table = f"{_database(spark, 'ledgerlens_streams')}.payment_state_{base.rsplit('-', 1)[1]}"
     streams.upsert_scheme_payment_state(spark, stream_path(root, "scheme_payments"), table, f"{base}/checkpoint")
-    return spark.table(table)
+    return streams.state_table(spark, table)

@@ -108,4 +108,28 @@ def test_upsert_stream_equals_batch_merge(spark, data_dir, scratch):
     _land(paths, source, 3)
     streams.upsert_scheme_payment_state(spark, source, table, ckpt)
     want = streams.latest_per_key(payments).collect()
-    assert normalized(spark.table(table).collect()) == normalized(want)
+    assert normalized(streams.state_table(spark, table).collect()) == normalized(want)
+
+
+def test_merge_replaces_only_touched_buckets(spark, data_dir):
+    payments = read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments")
+    table = "default.payment_state_buckets_test"
+    streams.merge_latest(spark, table, payments)
+    before = normalized(streams.state_table(spark, table).collect())
+
+    def files_by_bucket():
+        rows = spark.table(table).select(streams.BUCKET, F.input_file_name().alias("f")).distinct().collect()
+        found = {}
+        for row in rows:
+            found.setdefault(row[0], set()).add(row[1])
+        return found
+
+    files = files_by_bucket()
+    one = payments.orderBy("transaction_id").limit(1)
+    bucket = one.select(streams.key_bucket("transaction_id")).first()[0]
+    streams.merge_latest(spark, table, one)
+    after = files_by_bucket()
+    assert after.keys() == files.keys()
+    assert all(after[b] == files[b] for b in files if b != bucket)
+    assert after[bucket] != files[bucket]
+    assert normalized(streams.state_table(spark, table).collect()) == before
