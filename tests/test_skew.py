@@ -58,3 +58,29 @@ def test_skewed_report_matches_sql(spark, skewed_root, name):
     got = getattr(folder_reports, name)(spark, skewed_root).collect()
     _, _, want = duckdb_answer(skewed_root, sql)
     assert normalized(got) == normalized(want)
+
+
+def test_merge_with_hot_key_matches_brute_force(spark, data_dir):
+    """A third of the messages share one transaction id; the merged state is still exact."""
+    from ledgerlens.streaming import jobs as streams
+
+    payments = read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments")
+    hot = F.abs(F.hash(F.monotonically_increasing_id())) % 3 == 0
+    skewed = payments.withColumn(
+        "transaction_id", F.when(hot, F.lit(900000001)).otherwise(F.col("transaction_id"))).cache()
+    table = "default.payment_state_hot_key_test"
+    half = F.abs(F.hash("received_at", "status")) % 2 == 0
+    streams.merge_latest(spark, table, skewed.filter(half))
+    streams.merge_latest(spark, table, skewed.filter(~half))
+    got = {row["transaction_id"]: row for row in streams.state_table(spark, table).collect()}
+    by_id = {}
+    for row in skewed.collect():
+        by_id.setdefault(row["transaction_id"], set()).add(tuple(row))
+    at = skewed.columns.index("received_at")
+    assert got.keys() == by_id.keys()
+    for tid, row in got.items():
+        stamps = [m[at] for m in by_id[tid] if m[at] is not None]
+        assert row["received_at"] == (max(stamps) if stamps else None)
+        assert tuple(row) in by_id[tid]
+    plan = spark._jvm.PythonSQLUtils.explainString(streams.latest_per_key(skewed)._jdf.queryExecution(), "formatted")
+    assert "partial_max" in plan
