@@ -3,6 +3,7 @@
     python -m ledgerlens list
     python -m ledgerlens report NAME ROOT [--out PATH] [--format parquet|csv] [--show N]
     python -m ledgerlens job NAME ROOT --database DB
+    python -m ledgerlens stream NAME SOURCE TARGET --checkpoint PATH [--max-files N] [--continuous]
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import inspect
 import sys
 
 from ledgerlens.plans import folder_reports, jobs
+from ledgerlens.streaming import jobs as streams
 
 JOBS = {
     "load_scheme_tables": jobs.load_scheme_tables,
@@ -22,6 +24,15 @@ JOBS = {
     "commerce_report_job": jobs.commerce_report_job,
 }
 
+# Streaming jobs; TARGET is a parquet folder for the first two and a catalog table
+# for the others.
+STREAMS = {
+    "ingest_scheme_payments": streams.ingest_scheme_payments,
+    "dedupe_card_payments": streams.dedupe_card_payments,
+    "hourly_timeout_counts": streams.hourly_timeout_counts,
+    "upsert_scheme_payment_state": streams.upsert_scheme_payment_state,
+}
+
 
 def report_names() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(folder_reports, inspect.isfunction)
@@ -43,10 +54,18 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("root")
     job.add_argument("--database", required=True)
     job.add_argument("--input-format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    stream = sub.add_parser("stream", help="run a streaming job over a folder of arriving parquet files")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("source")
+    stream.add_argument("target")
+    stream.add_argument("--checkpoint", required=True, help="the query's progress folder; reuse it to resume")
+    stream.add_argument("--max-files", type=int, help="files read per micro-batch")
+    stream.add_argument("--continuous", action="store_true",
+                        help="keep running until stopped, instead of processing what has arrived and stopping")
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(report_names() + sorted(JOBS)))
+        print("\n".join(report_names() + sorted(JOBS) + sorted(STREAMS)))
         return 0
 
     from pyspark.sql import SparkSession
@@ -64,6 +83,12 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
         return 0
+    if args.command == "stream":
+        query = STREAMS[args.name](spark, args.source, args.target, args.checkpoint,
+                                   max_files_per_trigger=args.max_files, available_now=not args.continuous)
+        if args.continuous:
+            query.awaitTermination()
+        return 0
     jobs.ensure_database(spark, args.database)
     JOBS[args.name](spark, args.root, args.database, args.input_format).show(100, truncate=False)
     return 0

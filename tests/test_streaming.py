@@ -133,3 +133,17 @@ def test_merge_replaces_only_touched_buckets(spark, data_dir):
     assert all(after[b] == files[b] for b in files if b != bucket)
     assert after[bucket] != files[bucket]
     assert normalized(streams.state_table(spark, table).collect()) == before
+
+
+def test_command_line_stream_resumes_from_its_checkpoint(spark, data_dir, scratch):
+    from ledgerlens.__main__ import main
+
+    payments = read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments")
+    paths = _split(payments, os.path.join(scratch, "prepared"), 2)
+    source, target = os.path.join(scratch, "source"), os.path.join(scratch, "table")
+    args = ["stream", "ingest_scheme_payments", source, target, "--checkpoint", os.path.join(scratch, "ckpt")]
+    _land(paths, source, 1)
+    assert main(args + ["--max-files", "1"]) == 0
+    _land(paths, source, 2)
+    assert main(args) == 0
+    assert normalized(spark.read.parquet(target).collect()) == normalized(payments.collect())
