@@ -5,7 +5,9 @@ The source files are cut from the sample tables by the tests, in arrival order.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -147,3 +149,25 @@ def test_command_line_stream_resumes_from_its_checkpoint(spark, data_dir, scratc
     _land(paths, source, 2)
     assert main(args) == 0
     assert normalized(spark.read.parquet(target).collect()) == normalized(payments.collect())
+
+
+def test_older_message_in_a_later_batch_never_wins(spark):
+    # Made-up messages for the test: two attempts, each updated twice.
+    schema = ("transaction_id long, timestamp timestamp_ntz, merchant_id string, scheme string, "
+              "amount decimal(12,2), currency string, status string, iso_response_code int, "
+              "received_at timestamp_ntz")
+
+    def message(tid, status, minute):
+        at = dt.datetime(2024, 1, 1, 10, 0)
+        return (tid, at, "M1", "VISA", Decimal("10.00"), "AED", status, 0,
+                at + dt.timedelta(minutes=minute))
+
+    newer = spark.createDataFrame([message(1, "Success", 5), message(2, "Failed", 9)], schema)
+    older = spark.createDataFrame([message(1, "Pending", 1), message(2, "Pending", 2)], schema)
+    table = "default.payment_state_order_test"
+    streams.merge_latest(spark, table, newer)
+    streams.merge_latest(spark, table, older)
+    got = {r["transaction_id"]: r["status"] for r in streams.state_table(spark, table).collect()}
+    assert got == {1: "Success", 2: "Failed"}
+    streams.merge_latest(spark, table, newer)
+    assert streams.state_table(spark, table).count() == 2
