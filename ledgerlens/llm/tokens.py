@@ -24,7 +24,7 @@ _MARK = "\x00"
 REMEMBERED_WORDS = 3_000_000
 
 #: Text encoded at a time, in bytes; one longer document is encoded alone.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -42,6 +42,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES):
         end = max(at + 1, int(np.searchsorted(ends, begun + limit, "right")))
         yield texts.slice(at, end - at)
         at = end
+        pa.default_memory_pool().release_unused()  # workers live long and share an executor's memory
 
 
 class WordEncoder:
