@@ -74,9 +74,12 @@ def learn(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Mode
     their id. Rows with a null text or language teach nothing.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = rows.groupBy("lang").agg((F.lit(float(sample_documents)) / F.count(F.lit(1))).alias("_share"))
+    share = {row["lang"]: sample_documents / row["n"] for row in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not share:
+        return build(pa.array([], pa.string()), np.empty(0, "i8"), np.empty(0, "i8"))
+    shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))  # the model holds every language too
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    counted = (rows.join(share, "lang").where(place < F.col("_share")).select("lang", "text")
+    counted = (rows.where(place < shares[F.col("lang")]).select("lang", "text")
                .mapInArrow(_count_grams, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     return build(counted["lang"].combine_chunks(), counted["gram"].to_numpy(), counted["n"].to_numpy())
@@ -98,52 +101,56 @@ def build(lang: pa.Array, gram: np.ndarray, n: np.ndarray) -> Model:
         names, at = np.unique(context & ((1 << 8 * depth) - 1), return_inverse=True)
         often = np.zeros((len(names), max(size, 1)))
         np.add.at(often, (at, of), n)
-        levels.append(names[often.max(1) >= LEAST_SEEN] if size else names)
+        levels.append(names[often.max(1) >= LEAST_SEEN])
     first = np.cumsum([0, *map(len, levels)])
+    shorter = [np.searchsorted(levels[max(depth - 1, 0)], names & ((1 << 8 * max(depth - 1, 0)) - 1)) for depth, names in enumerate(levels)]
 
+    # The next state is the longest node that ends the bytes read so far.
     after = np.zeros((first[-1], width), "i4")
-    bits = np.zeros((first[-1], width, size), "f4")
-    unseen = 256 - len(seen)  # bytes that share class 0
-    before = escaped = np.empty(0)
     for depth, names in enumerate(levels):
-        # Counts of the bytes that follow each context, by language.
-        low = context & ((1 << 8 * depth) - 1)
-        at = np.minimum(np.searchsorted(names, low), len(names) - 1)
-        known = names[at] == low if len(names) else np.zeros(len(low), bool)
-        counts = np.zeros((len(names), width, size))
-        np.add.at(counts, (at[known], classes[gram[known] & 255], of[known]), n[known])
-        if depth:
-            shorter = np.searchsorted(levels[depth - 1], names & ((1 << 8 * (depth - 1)) - 1))
-            counts_before, escaped_before = before[shorter], escaped[shorter]
-            # After an escape, the shorter context codes only bytes not seen here.
-            left = np.where(counts > 0, 0, counts_before)
-            kinds = (left > 0).sum(1, keepdims=True)
-            total = left.sum(1, keepdims=True) + kinds
-            with np.errstate(divide="ignore", invalid="ignore"):
-                escaped = np.where(left > 0, left / total, np.where(kinds > 0, kinds / total, 1) * escaped_before)
-        else:
-            rest = 256 - (counts > 0).sum(1, keepdims=True)
-            escaped = np.broadcast_to(1 / np.maximum(rest, 1), counts.shape).copy()
-        kinds = (counts > 0).sum(1, keepdims=True)
-        total = counts.sum(1, keepdims=True) + kinds
-        with np.errstate(divide="ignore", invalid="ignore"):
-            chance = np.where(counts > 0, counts / total, np.where(kinds > 0, kinds / total, 1) * escaped)
-        bits[first[depth]:first[depth + 1]] = -np.log2(chance)
-        before = counts
-
-        # The next state is the longest node that ends the bytes read so far.
         rows = after[first[depth]:first[depth + 1]]
         if depth:
-            rows[:] = after[first[depth - 1] + shorter]
-        if depth < DEPTH:
+            rows[:] = after[first[depth - 1] + shorter[depth]]
+        if depth < DEPTH and len(levels[depth + 1]):
             longer = (names[:, None] << 8) | seen[None, :]
-            deeper = levels[depth + 1]
-            at = np.minimum(np.searchsorted(deeper, longer), max(len(deeper) - 1, 0))
-            exists = deeper[at] == longer if len(deeper) else np.zeros(longer.shape, bool)
-            rows[:, 1:] = np.where(exists, first[depth + 1] + at, rows[:, 1:])
+            at = np.minimum(np.searchsorted(levels[depth + 1], longer), len(levels[depth + 1]) - 1)
+            rows[:, 1:] = np.where(levels[depth + 1][at] == longer, first[depth + 1] + at, rows[:, 1:])
+
+    bits = np.zeros((first[-1], width, size), "f4")
+    for language in range(size):
+        mine = of == language
+        before = escaped = np.empty(0)
+        for depth, names in enumerate(levels):
+            counts = _followers(names, context[mine] & ((1 << 8 * depth) - 1), classes[gram[mine] & 255], n[mine], width)
+            if depth:  # after an escape, the shorter context codes only bytes not seen in the longer one
+                escaped = _chances(np.where(counts > 0, 0, before[shorter[depth]]), escaped[shorter[depth]])
+            else:
+                escaped = np.full(counts.shape, 1 / max(1, 256 - int((counts > 0).sum())))
+            bits[first[depth]:first[depth + 1], :, language] = -np.log2(_chances(counts, escaped))
+            before = counts
     return Model(languages, classes.astype("u1"), after, bits)
 
 
+def _followers(names: np.ndarray, context: np.ndarray, symbol: np.ndarray, n: np.ndarray, width: int) -> np.ndarray:
+    """How often each class of byte follows each of the sorted contexts ``names``."""
+    counts = np.zeros((len(names), width))
+    if len(names):
+        at = np.minimum(np.searchsorted(names, context), len(names) - 1)
+        known = names[at] == context
+        np.add.at(counts, (at[known], symbol[known]), n[known])
+    return counts
+
+
+def _chances(counts: np.ndarray, escaped: np.ndarray) -> np.ndarray:
+    """Probability of each byte: its share of the counts, or the escape's times ``escaped``.
+
+    An escape counts once for each kind of byte seen; where none was, it is certain.
+    """
+    kinds = (counts > 0).sum(1, keepdims=True)
+    total = np.maximum(counts.sum(1, keepdims=True) + kinds, 1)
+    return np.where(counts > 0, counts / total, np.where(kinds > 0, kinds / total, 1) * escaped)
+
+
 def code_lengths(texts: pa.Array, model: Model) -> np.ndarray:
     """Bits that each text (a binary or string array without nulls) takes in each language.
 

@@ -5,8 +5,8 @@ from ledgerlens.llm import language
 from tests.llm.samples import ODD_TEXTS, WORDS, documents, prose
 
 
-def _bits(text: bytes, samples: list[bytes]) -> float:
-    """Code length by the definition: look each byte up from the longest known context down."""
+def _follow(samples: list[bytes]) -> dict[bytes, dict[int, int]]:
+    """How often each byte followed each context."""
     counts: dict[bytes, dict[int, int]] = {}
     for sample in samples:
         data = b"\n" * language.DEPTH + sample
@@ -14,7 +14,12 @@ def _bits(text: bytes, samples: list[bytes]) -> float:
             for depth in range(language.DEPTH + 1):
                 follow = counts.setdefault(data[at - depth:at], {})
                 follow[data[at]] = follow.get(data[at], 0) + 1
-    known = {context: follow for context, follow in counts.items() if not context or sum(follow.values()) >= language.LEAST_SEEN}
+    return counts
+
+
+def _bits(text: bytes, counts: dict[bytes, dict[int, int]], nodes: set[bytes]) -> float:
+    """Code length by the definition: look each byte up from the longest node down."""
+    known = {context: counts.get(context, {}) for context in nodes}
     data, total = b"\n" * language.DEPTH + text, 0.0
     for at in range(language.DEPTH, len(data)):
         context = next(data[at - d:at] for d in range(language.DEPTH, -1, -1) if data[at - d:at] in known)
@@ -45,7 +50,9 @@ def test_code_lengths_equal_the_definition():
     model = language.build(pa.array(lang), np.concatenate(gram), np.ones(len(lang), "i8"))
     texts = [prose("de", 200, 9), "the house", "", "zebra ÿ 日本", prose("fr", 300, 8)]  # longer than one run, and unseen bytes
     got = language.code_lengths(pa.array(texts), model)
-    expected = [[_bits(text.encode(), samples[name]) for name in model.languages] for text in texts]
+    counts = {name: _follow(texts) for name, texts in samples.items()}
+    nodes = {context for follow in counts.values() for context, after in follow.items() if not context or sum(after.values()) >= language.LEAST_SEEN}
+    expected = [[_bits(text.encode(), counts[name], nodes) for name in model.languages] for text in texts]
     np.testing.assert_allclose(got, expected, rtol=1e-4, atol=1e-3)
 
 
