@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import decontaminate, language, packing, personal_data, simhash
 from ledgerlens.llm.queries import TOKENIZER, table
-from ledgerlens.llm.storage import new_folder
+from ledgerlens.llm.storage import new_folder, small_batches
 from ledgerlens.llm.tokens import tokenizer_text
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that have a language; those without a letter go."""
+    small_batches(spark)
     found = language.identify(docs, language.learn(docs))
     return found.where(found["lang_pred"] != language.UNDETERMINED).select(docs.columns)
 

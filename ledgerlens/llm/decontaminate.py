@@ -38,6 +38,7 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h h
 _NUMBER, _NAME, _UNIT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("number", "name", "unit"))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 24
+_SLICE_BYTES = 2 << 20  # of text whose words are held at a time
 
 MATCH_SCHEMA = "window long, place int, slots array<string>"
 
@@ -92,7 +93,7 @@ class Words:
 def _templates(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, list]]:
     """Text numbers and (window, place, slots) of the template windows that pass the filter."""
     begun = 0
-    for part in slices(texts):
+    for part in slices(texts, _SLICE_BYTES):
         words = Words(part)
         first, hashes = words.windows()
         if wanted is not None:

@@ -34,6 +34,7 @@ LEAST_SEEN = 150
 #: Language given to texts without a letter.
 UNDETERMINED = "und"
 
+_SLICE_BYTES = 4 << 20  # of text judged at a time
 _RUN = 512  # bytes that the automaton reads in one row of its vectorised scan
 _START = 10  # a text begins as if after line breaks
 
@@ -212,7 +213,7 @@ def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFram
 
     @F.arrow_udf("lang_pred string, score double")
     def judged(texts: pa.Array) -> pa.Array:
-        found = [judge(pc.fill_null(part, "")) for part in slices(texts)]
+        found = [judge(pc.fill_null(part, "")) for part in slices(texts, _SLICE_BYTES)]
         best, score = (np.concatenate(column) for column in zip(*found)) if found else (np.empty(0, "i8"), np.empty(0))
         return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score)], ["lang_pred", "score"])
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import chat, decontaminate, language, neighbours, packing, personal_data, sharding, simhash, url_rules, wavelet
-from ledgerlens.llm.storage import new_folder
+from ledgerlens.llm.storage import new_folder, small_batches
 from ledgerlens.llm.tokens import tokenizer_text
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -20,6 +20,8 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name``; its texts will reach Python workers in small batches."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

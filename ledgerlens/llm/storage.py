@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.lineage import checkpoint_dir
 
 
+#: Bytes of text that Spark hands a Python worker at a time; its own limit of 64 MB takes
+#: several times that in each task, outside the memory it manages.
+BATCH_BYTES = "8m"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Keep batches for Python workers small, unless the session has a limit of its own."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name) in ("64m", "64MB", "67108864b", "67108864"):
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a new folder below the checkpoint folder, deleted when the session's JVM ends."""
     path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-{name}-{uuid.uuid4().hex}"
