@@ -58,12 +58,14 @@ def _jumps(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
                 .join(parents.withColumn("_known", F.lit(True)), ["tree_id", "up"], "left")
                 .select("tree_id", "node", F.when(F.col("_known"), F.col("up")).alias("up"), "total"), "jumps")
     rows, jumps = at.count(), []
-    while not at.where("up is not null").isEmpty() and 1 << len(jumps) <= rows:  # a ring of replies never ends
-        jumps.append(at.where("up is not null").select("tree_id", "node", "up"))
-        above = at.select("tree_id", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"))
-        at = stored(at.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "node", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")), "jumps")
-    return at.where("up is null").select("tree_id", "node", "total"), jumps
+    done, climbing = at.where("up is null"), at.where("up is not null")
+    while not climbing.isEmpty() and 1 << len(jumps) <= rows:  # a ring of replies never ends
+        jumps.append(climbing.select("tree_id", "node", "up"))
+        above = done.union(climbing).select("tree_id", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"))
+        moved = stored(climbing.join(above, ["tree_id", "up"]).select(
+            "tree_id", "node", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total")), "jumps")
+        done, climbing = done.union(moved.where("up is null")), moved.where("up is not null")
+    return done.select("tree_id", "node", "total"), jumps
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -79,12 +81,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     totals, jumps = _jumps(messages)
     answered = messages.select("tree_id", F.col("parent_id").alias("node"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("total"), "node")
-    path = (totals.join(answered, ["tree_id", "node"], "left_anti")
-            .withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
-            .select("tree_id", "branch", "node", F.lit(0).cast("long").alias("step")))
+    path = stored(totals.join(answered, ["tree_id", "node"], "left_anti")
+                  .withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
+                  .select("tree_id", "branch", "node", F.lit(0).cast("long").alias("step")), "paths")
     for power, jump in enumerate(jumps):
-        path = path.union(path.join(jump, ["tree_id", "node"]).select(
-            "tree_id", "branch", F.col("up").alias("node"), (F.col("step") + (1 << power)).alias("step")))
+        path = stored(path.union(path.join(jump, ["tree_id", "node"]).select(  # else each round's plan holds the last one twice
+            "tree_id", "branch", F.col("up").alias("node"), (F.col("step") + (1 << power)).alias("step"))), "paths")
     texts = messages.select("tree_id", F.col("message_id").alias("node"), "role", "text")
     return path.join(texts, ["tree_id", "node"]).select("tree_id", "branch", "step", "role", "text")
 
