@@ -36,7 +36,7 @@ def fill_hours(counts: DataFrame, day: str, hour: str, value: str) -> DataFrame:
     filled = grid.join(idx, "_h", "left")
     return filled.select(
         F.date_add(F.lit(EPOCH).cast("date"), F.floor(F.col("_h") / 24).cast("int")).alias(day),
-        (F.col("_h") % 24).cast("int").alias(hour),
+        F.pmod("_h", F.lit(24)).cast("int").alias(hour),
         F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value),
     )
 

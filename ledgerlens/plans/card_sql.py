@@ -181,25 +181,21 @@ MONTHLY_RETENTION_SQL = _RETAINED.format(
 
 MONTHLY_RETENTION_BY_START_SQL = _RETAINED.format(labels="strftime(a.m, '%Y-%m-01') AS month")
 
-_SPIKES = f"""
-WITH ts AS (
-  SELECT user_id, CAST(year(transaction_time) AS INTEGER) AS year, CAST(month(transaction_time) AS INTEGER) AS month,
-         round(sum(amount), 2) AS total
-  FROM card_payments GROUP BY 1, 2, 3
-),
-nm AS (
-  SELECT *, lead(total) OVER w AS nxt, lead(year * 12 + month) OVER w AS nidx
-  FROM ts WINDOW w AS (PARTITION BY user_id ORDER BY year, month)
-),
-pc AS (SELECT *, {pct(cents("nxt - total"), cents("total"))} AS pi FROM nm)
-SELECT user_id, year, month, CAST(total AS DECIMAL(22,2)) AS total_transaction,
-       CAST(nxt AS DECIMAL(22,2)) AS next_month_spend, pi AS percentage_increase
-FROM pc WHERE pi > 200
-"""
-
-USER_SPEND_SPIKES_SQL = _SPIKES
-
-USER_SPEND_SPIKES_ADJACENT_SQL = _SPIKES + "AND nidx = year * 12 + month + 1\n"
+_MONTH_THEN_NEXT = f"""
+WITH spend AS (
+  SELECT coalesce(user_id, -1) AS payer, date_trunc('month', transaction_time) AS month, round(sum(amount), 2) AS total
+  FROM card_payments GROUP BY ALL
+)
+SELECT nullif(one.payer, -1) AS user_id, CAST(year(one.month) AS INTEGER) AS year, CAST(month(one.month) AS INTEGER) AS month,
+       CAST(one.total AS DECIMAL(22,2)) AS total_transaction, CAST(later.total AS DECIMAL(22,2)) AS next_month_spend,
+       {pct(cents("later.total - one.total"), cents("one.total"))} AS percentage_increase
+FROM spend one ASOF JOIN spend later ON one.payer = later.payer AND one.month < later.month
+WHERE percentage_increase > 200
+"""
+
+USER_SPEND_SPIKES_SQL = _MONTH_THEN_NEXT
+
+USER_SPEND_SPIKES_ADJACENT_SQL = _MONTH_THEN_NEXT + "AND later.month = one.month + INTERVAL 1 MONTH\n"
 
 CATEGORY_REVENUE_SHARE_SQL = f"""
 WITH s AS (

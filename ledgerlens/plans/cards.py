@@ -153,11 +153,11 @@ def early_activated_users(cardholders: DataFrame, payments: DataFrame, within_da
 
 def fraud_rate(payments: DataFrame, flags: DataFrame) -> DataFrame:
     """Flags with a value as a percentage of payment rows left-joined to the flags (4 decimals)."""
-    joined = payments.select("transaction_id").join(_flags_per_payment(flags), "transaction_id", "left")
-    totals = joined.agg(
-        F.sum(F.coalesce(F.col("_flag_rows"), F.lit(1))).alias("_rows"),
-        F.sum(F.coalesce(F.col("_flags"), F.lit(0))).alias("_flags"),
-    )
+    # Each payment is a row of its own, and one flagged n times is n - 1 rows more.
+    more = (payments.select("transaction_id").join(_flags_per_payment(flags), "transaction_id")
+            .select((F.col("_flag_rows") - 1).alias("_rows"), "_flags"))
+    totals = (payments.select(F.lit(1).cast("long").alias("_rows"), F.lit(0).cast("long").alias("_flags")).unionByName(more)
+              .agg(F.sum("_rows").alias("_rows"), F.sum("_flags").alias("_flags")))
     return totals.select(round_ratio("_flags", "_rows", digits=4).alias("fraud_rate"))
 
 
@@ -170,11 +170,10 @@ def _flagged_payments(payments: DataFrame, flags: DataFrame) -> DataFrame:
 def merchant_fraud_counts(merchants: DataFrame, payments: DataFrame, flags: DataFrame) -> DataFrame:
     """Number of fraud flags on each merchant's payments, for every merchant (zeros kept)."""
     counts = _flagged_payments(payments, flags).groupBy("merchant_id").agg(F.sum("_flags").alias("_flags"))
-    joined = (merchants.select("merchant_id", "merchant_name")
-              .join(counts, "merchant_id", "left")
-              .select("merchant_id", "merchant_name",
-                      F.coalesce(F.col("_flags"), F.lit(0)).cast("long").alias("fraud_count")))
-    return small_sorted(joined, F.desc("fraud_count"), "merchant_id")
+    return (merchants.select("merchant_id", "merchant_name")
+            .join(counts, "merchant_id", "left")
+            .select("merchant_id", "merchant_name",
+                    F.coalesce(F.col("_flags"), F.lit(0)).cast("long").alias("fraud_count")))
 
 
 def fraud_value_by_category(merchants: DataFrame, payments: DataFrame, flags: DataFrame) -> DataFrame:
@@ -238,9 +237,8 @@ def merchant_chargeback_totals(chargebacks: DataFrame, payments: DataFrame, merc
     """Total chargeback amount per merchant (by id; two merchants sharing a name stay apart)."""
     per_merchant = (_charged_payments(chargebacks, payments)
                     .groupBy("merchant_id").agg(F.sum("_cb_amount").alias("_cb_amount")))
-    totals = (per_merchant.join(_merchant_dim(merchants, "merchant_name"), "merchant_id")
-              .select("merchant_name", F.round("_cb_amount", 2).cast(AMOUNT_TOTAL).alias("total_chargeback")))
-    return small_sorted(totals, F.desc_nulls_last("total_chargeback"), "merchant_name")
+    return (per_merchant.join(_merchant_dim(merchants, "merchant_name"), "merchant_id")
+            .select("merchant_name", F.round("_cb_amount", 2).cast(AMOUNT_TOTAL).alias("total_chargeback")))
 
 
 def category_chargeback_rate(chargebacks: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -258,10 +256,13 @@ def category_chargeback_rate_of_approved(chargebacks: DataFrame, payments: DataF
                                          merchants: DataFrame) -> DataFrame:
     """Chargebacks per 100 approved payments within each merchant category."""
     per_tx = _chargebacks_per_payment(chargebacks).select("transaction_id", "_cb_rows")
-    rows = payments.select("transaction_id", "merchant_id", "status").join(per_tx, "transaction_id", "left")
+    # Only payments with chargebacks are joined; all approved ones are counted beside them.
+    charged = payments.select("transaction_id", "merchant_id").join(per_tx, "transaction_id")
+    rows = (payments.select("merchant_id", "status", F.lit(0).cast("long").alias("_cb_rows"))
+            .unionByName(charged.select("merchant_id", F.lit(None).cast("string").alias("status"), "_cb_rows")))
     per_category = rollup_by_dimension(
         rows, merchants, "merchant_id", ["category"], [],
-        {"_cb": F.coalesce(F.col("_cb_rows"), F.lit(0)),
+        {"_cb": F.col("_cb_rows"),
          "_ok": F.when(F.col("status") == APPROVED, 1).otherwise(0)})
     return small_sorted(per_category.select("category", round_ratio("_cb", "_ok").alias("chargeback_rate")),
                         F.desc_nulls_last("chargeback_rate"), "category")

@@ -53,8 +53,12 @@ def _value_per_product(lines: DataFrame) -> DataFrame:
 
 
 def _order_copies(orders: DataFrame, *columns: str) -> DataFrame:
-    """Per (order_id, columns): how many order rows carry them."""
-    return orders.groupBy("order_id", *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Per (order_id, columns): how many order rows carry them.
+
+    Orders are dealt by order_id first, so the join that follows needs no second shuffle.
+    """
+    dealt = orders.select("order_id", *columns).repartition("order_id")
+    return dealt.groupBy("order_id", *columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def _dated_line_values(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
@@ -213,7 +217,8 @@ def cancelled_order_rate(orders: DataFrame) -> DataFrame:
 
 def _lines_with_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Distinct (product_id, order_item_id) with their line count, left-joined to return ids."""
-    items = lines.groupBy("product_id", "order_item_id").agg(F.count(F.lit(1)).alias("_lines"))
+    dealt = lines.select("product_id", "order_item_id").repartition("order_item_id")  # serves the join too
+    items = dealt.groupBy("product_id", "order_item_id").agg(F.count(F.lit(1)).alias("_lines"))
     return items.join(returns.select("order_item_id", "return_id"), "order_item_id", "left")
 
 
@@ -223,9 +228,8 @@ def product_return_rate(products: DataFrame, lines: DataFrame, returns: DataFram
         F.countDistinct("return_id").alias("_returns"),
         F.sum(F.when(F.col("order_item_id").isNotNull(), F.col("_lines"))).alias("_joined"))
     names = broadcast_if_small(products.select("product_id", "product_name"))
-    rates = per_product.join(names, "product_id").select(
+    return per_product.join(names, "product_id").select(
         "product_id", "product_name", round_ratio("_returns", "_joined").alias("return_rate"))
-    return small_sorted(rates, F.desc_nulls_last("return_rate"), "product_id")
 
 
 def category_return_counts(products: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Batch jobs: load the raw tables into typed tables, and write every report of a domain.
 
-Outputs are tables in a Spark catalog database. Writing with ``saveAsTable`` in
-overwrite mode makes a rerun replace each table instead of appending to it; the
-catalog, not this code, owns and replaces the files. A job first checks every input
+Outputs are tables in a Spark catalog database. Every write makes a new version of its
+table and then switches to it, so a rerun replaces the content, in this process or a
+later one whose catalog has never seen the table. A job first checks every input file's
 schema, so a missing or mistyped column fails the run before anything is written.
 Loaded tables are read back from the catalog for the reports, which cuts the
 lineage to the raw files and lets every report scan compact typed columns.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.operators.versions import publish
 from ledgerlens.plans import cards, commerce, schemes
 from ledgerlens.sources.loader import read_table, table_path
 from ledgerlens.sources.schemas import CARD_TABLES, COMMERCE_TABLES, SCHEME_TABLES
@@ -42,7 +43,7 @@ def load_tables(spark: SparkSession, source_root: str, database: str, tables: di
 
     Returns ``table_name, row_count`` for the tables written.
     """
-    frames = {name: read_table(spark, table_path(source_root, name, fmt), schema, fmt, table=name)
+    frames = {name: read_table(spark, table_path(source_root, name, fmt), schema, fmt, table=name, every_file=True)
               for name, schema in tables.items()}
     if fmt in ("csv", "json"):
         for frame in frames.values():
@@ -50,9 +51,7 @@ def load_tables(spark: SparkSession, source_root: str, database: str, tables: di
     ensure_database(spark, database)
 
     def write(name: str) -> tuple[str, int]:
-        qualified = f"`{database}`.`{name}`"
-        frames[name].write.mode("overwrite").format("parquet").saveAsTable(qualified)
-        return name, spark.table(qualified).count()
+        return name, publish(frames[name], f"{database}.{name}").count()
 
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         counts = list(pool.map(write, list(frames)))
@@ -79,9 +78,7 @@ def write_reports(spark: SparkSession, database: str, reports: dict[str, Callabl
     """Write each report as table ``database.<name>``; return ``report, row_count``."""
 
     def write(name: str) -> tuple[str, int]:
-        qualified = f"`{database}`.`{name}`"
-        reports[name]().write.mode("overwrite").format("parquet").saveAsTable(qualified)
-        return name, spark.table(qualified).count()
+        return name, publish(reports[name](), f"{database}.{name}").count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         counts = list(pool.map(write, list(reports)))

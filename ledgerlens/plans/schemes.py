@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import AMOUNT_TOTAL, count_when, round_ratio
-from ledgerlens.operators.joins import broadcast_if_small, rollup_by_dimension, small_sorted
+from ledgerlens.operators.joins import broadcast_if_small, rollup_by_dimension
 from ledgerlens.operators.periods import fill_hours, with_previous
 from ledgerlens.operators.ranking import ascending, descending, first_per_group
 
@@ -113,8 +113,7 @@ def merchant_sla_breaches(payments: DataFrame, merchants: DataFrame, below: floa
         cond = F.col("success_rate") < F.lit(float(below))
     if min_transactions is not None:
         cond = cond & (F.col("_rows") >= min_transactions)
-    return small_sorted(rated.filter(cond).select("merchant_id", "country", "sla_target", "success_rate"),
-                        "success_rate", "merchant_id")
+    return rated.filter(cond).select("merchant_id", "country", "sla_target", "success_rate")
 
 
 def top_currency_per_country(payments: DataFrame, merchants: DataFrame, by: str = "amount") -> DataFrame:

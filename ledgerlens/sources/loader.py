@@ -9,6 +9,7 @@ result is a plain projection of the scan.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ class SchemaMismatch(ValueError):
     """A raw input lacks a declared column or stores it in an incompatible type."""
 
 
+# Files whose schemas are read at the same time, each by a small Spark job.
+PARALLEL_CHECKS = 16
+
 _INTEGRAL_DIGITS = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
 
 
@@ -95,27 +99,40 @@ def stream_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-               table: str | None = None) -> DataFrame:
+               table: str | None = None, every_file: bool = False, multi_line: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    Parquet and ORC files are checked against the schema from their footers; CSV must
-    carry a header whose names match the schema, and a malformed value fails the read.
+    Parquet and ORC tables are checked against the schema from a footer, or with
+    ``every_file`` from every file's, since a file without a column would read as NULLs.
+    CSV must carry a header whose names match the schema, and a malformed value fails the
+    read; quotes inside quoted values are doubled. ``multi_line`` allows line breaks in
+    them, but then no file is split between tasks. JSON must have every declared field in
+    some record.
     """
     label = table or path
     if fmt in ("parquet", "orc"):
         raw = spark.read.format(fmt).load(path)
+        files = raw.inputFiles() if every_file else []
+        if len(files) > 1:
+            with ThreadPoolExecutor(PARALLEL_CHECKS) as pool:
+                for file, found in zip(files, pool.map(lambda file: spark.read.format(fmt).load(file).schema, files)):
+                    check_columns(found, schema, f"{label} ({os.path.basename(file)})")
         return conform(raw, schema, label)
     if fmt == "csv":
         return (spark.read.schema(schema)
                 .option("header", True)
                 .option("enforceSchema", False)
                 .option("mode", "FAILFAST")
+                .option("escape", '"')
+                .option("multiLine", multi_line)
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     if fmt == "json":
-        raw = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-        return raw
+        missing = set(schema.names) - set(spark.read.json(path).columns)
+        if missing:
+            raise SchemaMismatch(f"{label}: " + "; ".join(f"missing column {name}" for name in sorted(missing)))
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
-from ledgerlens.plans import commerce, jobs
+from ledgerlens.operators.versions import versions
+from ledgerlens.plans import commerce, jobs, schemes
 from ledgerlens.sources.loader import read_named
+from ledgerlens.streaming.jobs import latest_per_key
 from tests.compare import normalized
 
 
@@ -43,3 +47,27 @@ def test_scheme_and_card_jobs_cover_all_reports(spark, data_dir, scratch):
     jobs.ensure_database(spark, "card_job", _location(scratch, "card_job"))
     assert jobs.scheme_reliability_report_job(spark, root, "scheme_job").count() == 10
     assert jobs.card_activity_report_job(spark, root, "card_job").count() == 21
+
+
+def _in_new_process(folder, *args):
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": repo, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    subprocess.run([sys.executable, "-m", "ledgerlens", *args], cwd=folder, env=env, check=True, timeout=300)
+
+
+def test_reruns_in_new_processes_replace_tables(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    os.makedirs(os.path.join(scratch, "spark-warehouse", "again.db", "scheme_payments", "_temporary"))  # left by a killed run
+    source = os.path.join(root, "scheme_payments.parquet*")
+    for _ in range(2):
+        _in_new_process(scratch, "job", "scheme_reliability_report_job", root, "--database", "again")
+        for stream, table in (("hourly_timeout_counts", "hours"), ("upsert_scheme_payment_state", "state")):
+            _in_new_process(scratch, "stream", stream, source, f"default.{table}", "--checkpoint", os.path.join(scratch, table))
+    warehouse = os.path.join(scratch, "spark-warehouse")
+    payments = read_named(spark, root, "scheme_payments")
+    newest = {name: versions(spark, os.path.join(warehouse, name))[-1] for name in ("again.db/scheme_payments", "again.db/scheme_success_rate", "hours")}
+    assert normalized(spark.read.parquet(newest["again.db/scheme_payments"]).collect()) == normalized(payments.collect())
+    assert normalized(spark.read.parquet(newest["again.db/scheme_success_rate"]).collect()) == normalized(schemes.scheme_success_rate(payments).collect())
+    assert normalized(spark.read.parquet(newest["hours"]).collect()) == normalized(schemes.hourly_timeout_counts(payments).collect())
+    state = latest_per_key(spark.read.parquet(*versions(spark, os.path.join(warehouse, "state"))))
+    assert normalized(state.collect()) == normalized(latest_per_key(payments).collect())

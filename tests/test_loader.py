@@ -54,3 +54,36 @@ def test_load_writes_nothing_when_a_table_is_bad(spark, data_dir, scratch):
     with pytest.raises(SchemaMismatch):
         jobs.load_card_tables(spark, scratch, "bad_card_load")
     assert not spark.catalog.databaseExists("bad_card_load") or spark.catalog.listTables("bad_card_load") == []
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_load_fails_if_any_file_lacks_a_column(spark, data_dir, scratch, order):
+    src = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(table_path(src, "scheme_merchants")).write.parquet(table_path(scratch, "scheme_merchants"))
+    raw = spark.read.parquet(table_path(src, "scheme_payments")).limit(20).coalesce(1)
+    folder = table_path(scratch, "scheme_payments")
+    os.makedirs(folder)
+    for place, part in zip(order, (raw, raw.drop("amount"))):
+        part.write.parquet(os.path.join(scratch, f"made-{place}"))
+        (file,) = [f for f in os.listdir(os.path.join(scratch, f"made-{place}")) if f.endswith(".parquet")]
+        os.link(os.path.join(scratch, f"made-{place}", file), os.path.join(folder, f"part-{place}.parquet"))
+    with pytest.raises(SchemaMismatch, match="missing column amount"):
+        jobs.load_scheme_tables(spark, scratch, f"bad_file_{order[0]}")
+    assert not spark.catalog.databaseExists(f"bad_file_{order[0]}")
+
+
+def test_json_without_a_declared_field_fails(spark, scratch):
+    path = table_path(scratch, "scheme_merchants", "json")
+    spark.createDataFrame([("A",)], "merchant_id string").write.json(path)
+    with pytest.raises(SchemaMismatch, match="missing column country"):
+        read_table(spark, path, ALL_TABLES["scheme_merchants"], "json")
+
+
+def test_standard_csv_quoting(spark, scratch):
+    # Made up for the test, as other tools write it: doubled quotes, a comma, a line break.
+    path = os.path.join(scratch, "merchants.csv")
+    with open(path, "w", newline="") as file:
+        file.write('merchant_id,country,sla_target\n"Joe ""Big"" Co",UAE,95.00\n"A, B\\",KSA,\n"two\nlines",,90.50\n')
+    rows = read_table(spark, path, ALL_TABLES["scheme_merchants"], "csv", multi_line=True).collect()
+    assert [(row[0], row[1], row[2] and float(row[2])) for row in rows] == [
+        ('Joe "Big" Co', "UAE", 95.0), ("A, B\\", "KSA", None), ("two\nlines", None, 90.5)]

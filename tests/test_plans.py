@@ -46,3 +46,21 @@ def test_dimension_is_broadcast(spark, data_dir):
 def test_top_tiles_use_no_global_ntile(spark, data_dir):
     df = folder_reports.top_percent_customers(spark, os.path.join(data_dir, "sf0.001"))
     assert "ntile" not in _plan(df).lower()
+
+
+@pytest.mark.parametrize("name", ["merchant_fraud_counts", "merchant_chargeback_totals", "merchant_sla_breaches",
+                                  "merchant_sla_breaches_fixed", "product_return_rate"])
+def test_merchant_and_product_reports_never_end_in_one_task(spark, data_dir, name):
+    plan = _plan(getattr(folder_reports, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "SinglePartition" not in plan and "REPARTITION_BY_NUM" not in plan
+
+
+def test_orders_are_shuffled_once_before_their_join(spark, data_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _plan(folder_reports.revenue_growth_mom(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("hashpartitioning(order_id") == 2  # one for the orders, one for their lines

@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.versions import table_root, versions
 from ledgerlens.sources.loader import read_named
 from ledgerlens.streaming import jobs as streams
 from tests.compare import normalized
@@ -92,11 +93,11 @@ def test_merge_latest_is_order_free_and_idempotent(spark, data_dir, scratch):
     for seed in (3, 1, 2):
         part = payments.filter((F.abs(F.hash("transaction_id", "received_at", "status")) % 3) == seed - 1)
         streams.merge_latest(spark, table, part)
-    first = normalized(spark.table(table).collect())
+    first = normalized(streams.state_table(spark, table).collect())
     streams.merge_latest(spark, table, payments)
-    assert normalized(spark.table(table).collect()) == first
+    assert normalized(streams.state_table(spark, table).collect()) == first
     latest = payments.groupBy("transaction_id").agg(F.max("received_at").alias("received_at"))
-    assert normalized(spark.table(table).select("transaction_id", "received_at").collect()) == normalized(
+    assert normalized(streams.state_table(spark, table).select("transaction_id", "received_at").collect()) == normalized(
         latest.collect())
 
 
@@ -113,28 +114,41 @@ def test_upsert_stream_equals_batch_merge(spark, data_dir, scratch):
     assert normalized(streams.state_table(spark, table).collect()) == normalized(want)
 
 
-def test_merge_replaces_only_touched_buckets(spark, data_dir):
+def test_small_merge_writes_little_and_bases_take_in_additions(spark, data_dir):
     payments = read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments")
-    table = "default.payment_state_buckets_test"
+    table = "default.payment_state_parts_test"
     streams.merge_latest(spark, table, payments)
     before = normalized(streams.state_table(spark, table).collect())
+    one = payments.orderBy("transaction_id").limit(1)
+    (added,) = streams.merge_latest(spark, table, one)
+    assert spark.read.parquet(added).count() == 1
+    _, base = streams.merge_latest(spark, table, one, merges_per_base=2)
+    assert normalized(spark.read.parquet(base).collect()) == before
+    assert normalized(streams.state_table(spark, table).collect()) == before
 
-    def files_by_bucket():
-        rows = spark.table(table).select(streams.BUCKET, F.input_file_name().alias("f")).distinct().collect()
-        found = {}
-        for row in rows:
-            found.setdefault(row[0], set()).add(row[1])
-        return found
 
-    files = files_by_bucket()
-    one = payments.orderBy("transaction_id").limit(1)
-    bucket = one.select(streams.key_bucket("transaction_id")).first()[0]
-    streams.merge_latest(spark, table, one)
-    after = files_by_bucket()
-    assert after.keys() == files.keys()
-    assert all(after[b] == files[b] for b in files if b != bucket)
-    assert after[bucket] != files[bucket]
+def test_killed_merge_loses_nothing(spark, data_dir):
+    payments = read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments")
+    table = "default.payment_state_killed_test"
+    streams.merge_latest(spark, table, payments)
+    before = normalized(streams.state_table(spark, table).collect())
+    # A write that was killed: files, but no mark of success.
+    root = table_root(spark, table)
+    payments.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/v00000002-base")
     assert normalized(streams.state_table(spark, table).collect()) == before
+    streams.merge_latest(spark, table, payments)
+    assert normalized(streams.state_table(spark, table).collect()) == before
+
+
+def test_stream_storage_does_not_grow_with_merges(spark, data_dir, scratch, monkeypatch):
+    payments = read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments")
+    paths = _split(payments, os.path.join(scratch, "prepared"), 9)
+    source, table = os.path.join(scratch, "source"), "default.payment_state_storage_test"
+    monkeypatch.setattr(streams.merge_latest, "__defaults__", ("transaction_id", "received_at", 2))
+    _land(paths, source, 9)
+    streams.upsert_scheme_payment_state(spark, source, table, os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
+    assert normalized(streams.state_table(spark, table).collect()) == normalized(streams.latest_per_key(payments).collect())
+    assert len(versions(spark, table_root(spark, table))) <= 7
 
 
 def test_command_line_stream_resumes_from_its_checkpoint(spark, data_dir, scratch):
