@@ -207,3 +207,36 @@ SELECT category, CAST(round(s, 2) AS DECIMAL(22,2)) AS revenue,
        {pct(cents("s"), cents("sum(s) OVER ()"))} AS category_contribution
 FROM s
 """
+
+SIGNUP_COHORT_RETENTION_SQL = f"""
+SELECT date_trunc('month', signup_date)::DATE AS signup_month,
+       datediff('month', signup_date, transaction_time::DATE)::INTEGER AS months_since_signup,
+       any_value(size) AS cohort_size, count(DISTINCT user_id) AS active_users,
+       {pct("count(DISTINCT user_id)", "any_value(size)")} AS retention_rate
+FROM (SELECT *, count(*) OVER (PARTITION BY date_trunc('month', signup_date)) AS size FROM cardholders WHERE signup_date IS NOT NULL)
+JOIN card_payments USING (user_id)
+WHERE transaction_time >= signup_date
+GROUP BY 1, 2
+"""
+
+CARD_PAYMENT_FACTS_SQL = """
+SELECT p.transaction_id, p.user_id, p.merchant_id, transaction_time, amount, status, signup_date, merchant_name, category, country,
+       (SELECT count(fraud_flag) FROM card_fraud_flags f WHERE f.transaction_id = p.transaction_id) AS fraud_flags,
+       (SELECT count(*) FROM card_chargebacks c WHERE c.transaction_id = p.transaction_id) AS chargebacks,
+       (SELECT sum(chargeback_amount) FROM card_chargebacks c WHERE c.transaction_id = p.transaction_id)::DECIMAL(22,2) AS chargeback_amount
+FROM (SELECT DISTINCT * FROM card_payments) p LEFT JOIN cardholders USING (user_id) LEFT JOIN card_merchants USING (merchant_id)
+"""
+
+MERCHANT_STATEMENTS_SQL = """
+WITH entry AS (
+  SELECT DISTINCT transaction_id, merchant_id, date_trunc('month', transaction_time)::DATE AS month, 1 AS ok, amount AS paid, 0 AS cb, 0.00 AS back
+  FROM card_payments WHERE status = 'approved'
+  UNION ALL
+  SELECT transaction_id, merchant_id, date_trunc('month', chargeback_date)::DATE, 0, 0, 1, chargeback_amount
+  FROM card_chargebacks LEFT JOIN (SELECT DISTINCT transaction_id, merchant_id FROM card_payments) USING (transaction_id)
+)
+SELECT merchant_id, month, sum(ok)::BIGINT AS approved_count, coalesce(sum(paid), 0)::DECIMAL(22,2) AS approved_amount,
+       sum(cb)::BIGINT AS chargeback_count, coalesce(sum(back), 0)::DECIMAL(22,2) AS chargeback_amount,
+       (coalesce(sum(paid), 0) - coalesce(sum(back), 0))::DECIMAL(23,2) AS net_amount
+FROM entry GROUP BY 1, 2
+"""

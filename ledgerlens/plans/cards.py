@@ -338,3 +338,65 @@ def category_revenue_share(payments: DataFrame, merchants: DataFrame) -> DataFra
         F.round("_amount", 2).cast(AMOUNT_TOTAL).alias("revenue"),
         round_ratio(cents("_amount"), cents("_all")).alias("category_contribution"),
     )
+
+
+def signup_cohort_retention(cardholders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Cardholders of each signup month who pay in the same month and in each later one.
+
+    Payments before the signup date don't count. They are first reduced to each user's
+    latest payment per month, which is after signup if any of the month's is.
+    """
+    holders = cardholders.where(F.col("signup_date").isNotNull()).select(
+        "user_id", "signup_date", F.trunc("signup_date", "month").alias("signup_month"))
+    months = payments.where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", F.trunc(F.to_date("transaction_time"), "month").alias("_month")).agg(F.max("transaction_time").alias("_last"))
+    since = (F.year("_month") - F.year("signup_month")) * 12 + F.month("_month") - F.month("signup_month")
+    active = (holders.join(months, "user_id").where(F.col("_last") >= F.col("signup_date").cast("timestamp_ntz"))
+              .groupBy("signup_month", since.alias("months_since_signup")).agg(F.count(F.lit(1)).alias("active_users")))
+    sizes = holders.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, "signup_month").select(
+        "signup_month", "months_since_signup", "cohort_size", "active_users",
+        round_ratio("active_users", "cohort_size").alias("retention_rate"))
+
+
+def card_payment_facts(payments: DataFrame, cardholders: DataFrame, merchants: DataFrame, flags: DataFrame,
+                       chargebacks: DataFrame) -> DataFrame:
+    """Every card payment once, with its cardholder, merchant, fraud flags and chargebacks.
+
+    Payments of unknown users or merchants stay; repeated flags and chargebacks are
+    counted but never multiply a payment.
+    """
+    flagged = _flags_per_payment(flags).select("transaction_id", "_flags")
+    return (payments.dropDuplicates(["transaction_id"])
+            .join(flagged, "transaction_id", "left")
+            .join(_chargebacks_per_payment(chargebacks), "transaction_id", "left")
+            .join(cardholders.select("user_id", "signup_date"), "user_id", "left")
+            .join(_merchant_dim(merchants, "merchant_name", "category", "country"), "merchant_id", "left")
+            .select("transaction_id", "user_id", "merchant_id", "transaction_time", "amount", "status",
+                    "signup_date", "merchant_name", "category", "country",
+                    F.coalesce("_flags", F.lit(0).cast("long")).alias("fraud_flags"),
+                    F.coalesce("_cb_rows", F.lit(0).cast("long")).alias("chargebacks"),
+                    F.col("_cb_amount").cast(AMOUNT_TOTAL).alias("chargeback_amount")))
+
+
+def merchant_statements(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Approved payments, chargebacks and net amount per merchant and calendar month.
+
+    A repeated payment counts once, every chargeback counts, and chargebacks without a
+    known payment stand under a NULL merchant.
+    """
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    nothing = F.lit(0).cast("decimal(12,2)")
+    month = F.trunc(F.to_date("transaction_time"), "month").alias("month")
+    approved = (payments.where(F.col("status") == APPROVED).dropDuplicates(["transaction_id"])
+                .select("merchant_id", month, one.alias("_ok"), F.coalesce("amount", nothing).alias("_in"),
+                        none.alias("_cb"), nothing.alias("_out")))
+    owners = (payments.select("transaction_id", "merchant_id")
+              .join(chargebacks.select("transaction_id"), "transaction_id", "left_semi").dropDuplicates(["transaction_id"]))
+    charged = chargebacks.join(owners, "transaction_id", "left").select(
+        "merchant_id", F.trunc("chargeback_date", "month").alias("month"), none.alias("_ok"), nothing.alias("_in"),
+        one.alias("_cb"), F.coalesce("chargeback_amount", nothing).alias("_out"))
+    totals = approved.unionByName(charged).groupBy("merchant_id", "month").agg(
+        F.sum("_ok").alias("approved_count"), F.sum("_in").cast(AMOUNT_TOTAL).alias("approved_amount"),
+        F.sum("_cb").alias("chargeback_count"), F.sum("_out").cast(AMOUNT_TOTAL).alias("chargeback_amount"))
+    return totals.withColumn("net_amount", (F.col("approved_amount") - F.col("chargeback_amount")).cast("decimal(23,2)"))

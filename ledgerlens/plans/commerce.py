@@ -266,3 +266,22 @@ def top_customer_per_city(shoppers: DataFrame, orders: DataFrame, lines: DataFra
     best = first_per_group(per_customer, ["city"],
                            descending("revenue") + ascending("customer_id"), ["full_name", "revenue"])
     return best.select("full_name", "city", "revenue", F.lit(1).alias("customer_rank"))
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products held by a common order, and how much more often than by chance.
+
+    An order holds a product if it bought a positive quantity of it. Orders are baskets of
+    a few products, so pairing them within an order stays in proportion to the lines.
+    """
+    held = lines.where(F.col("quantity") > 0).select("order_id", "product_id").distinct()
+    sizes = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    first = held.withColumnRenamed("product_id", "product_a")
+    second = held.withColumnRenamed("product_id", "product_b")
+    together = (first.join(second, "order_id").where(F.col("product_a") < F.col("product_b"))
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    orders = held.select("order_id").distinct().count()
+    return (together.join(sizes.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a")), "product_a")
+            .join(sizes.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * F.lit(orders) / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))

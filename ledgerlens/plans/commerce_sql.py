@@ -186,3 +186,14 @@ k AS (
 SELECT full_name, city, CAST(revenue AS DECIMAL(32,2)) AS revenue, CAST(1 AS INTEGER) AS customer_rank
 FROM k WHERE rn = 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM shop_order_lines WHERE quantity > 0),
+popular AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(pa.n) AS orders_a, any_value(pb.n) AS orders_b,
+       (count(*) * (SELECT count(DISTINCT order_id) FROM held))::DOUBLE / (any_value(pa.n) * any_value(pb.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN popular pa ON pa.product_id = a.product_id JOIN popular pb ON pb.product_id = b.product_id
+GROUP BY 1, 2
+"""

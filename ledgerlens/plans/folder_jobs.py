@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.lineage import checkpoint_dir
-from ledgerlens.plans import jobs
+from ledgerlens.operators.versions import publish
+from ledgerlens.plans import folder_reports, jobs
 from ledgerlens.sources.loader import stream_path
 from ledgerlens.streaming import jobs as streams
 
@@ -86,3 +87,18 @@ def upsert_scheme_payment_state(spark: SparkSession, root: str) -> DataFrame:
     table = f"{_database(spark, 'ledgerlens_streams')}.payment_state_{base.rsplit('-', 1)[1]}"
     streams.upsert_scheme_payment_state(spark, stream_path(root, "scheme_payments"), table, f"{base}/checkpoint")
     return streams.state_table(spark, table)
+
+
+def card_payment_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide card payment table; returns it."""
+    return publish(folder_reports.card_payment_facts(spark, root), f"{_database(spark, 'ledgerlens_card_facts')}.card_payment_facts")
+
+
+def merchant_statements_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every merchant's monthly statement; returns the table."""
+    return publish(folder_reports.merchant_statements(spark, root), f"{_database(spark, 'ledgerlens_card_facts')}.merchant_statements")
+
+
+def table_links_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the rows whose links point nowhere; one row of counts per link."""
+    return jobs.table_links_audit_job(spark, root, _database(spark, "ledgerlens_links"))

@@ -352,3 +352,24 @@ def top_customer_per_city(spark: SparkSession, root: str) -> DataFrame:
     """The highest-revenue customer per city."""
     return commerce.top_customer_per_city(_t(spark, root, "shoppers"), _t(spark, root, "shop_orders"),
                                           _t(spark, root, "shop_order_lines"))
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Cardholders of each signup month still paying n months later."""
+    return cards.signup_cohort_retention(_t(spark, root, "cardholders"), _t(spark, root, "card_payments"))
+
+
+def card_payment_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Every card payment once, with all that is known about it."""
+    return cards.card_payment_facts(*(_t(spark, root, name) for name in (
+        "card_payments", "cardholders", "card_merchants", "card_fraud_flags", "card_chargebacks")))
+
+
+def merchant_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Approved payments, chargebacks and net amount per merchant and month."""
+    return cards.merchant_statements(_t(spark, root, "card_payments"), _t(spark, root, "card_chargebacks"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return commerce.products_bought_together(_t(spark, root, "shop_order_lines"))

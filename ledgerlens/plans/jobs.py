@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.operators.versions import publish
 from ledgerlens.plans import cards, commerce, schemes
-from ledgerlens.sources.loader import read_table, table_path
+from ledgerlens.sources.loader import read_named, read_table, table_path
 from ledgerlens.sources.schemas import CARD_TABLES, COMMERCE_TABLES, SCHEME_TABLES
 
 # Reports written at the same time; each is a separate Spark job sharing the cluster.
@@ -172,3 +172,38 @@ def commerce_report_job(spark: SparkSession, source_root: str, database: str,
         "top_customer_per_city": lambda: commerce.top_customer_per_city(people, orders, lines),
     }
     return write_reports(spark, database, reports)
+
+
+# Child table, its parent, and the column, named alike in both, that links them.
+TABLE_LINKS = [
+    ("scheme_payments", "scheme_merchants", "merchant_id"),
+    ("card_payments", "card_merchants", "merchant_id"),
+    ("card_payments", "cardholders", "user_id"),
+    ("card_fraud_flags", "card_payments", "transaction_id"),
+    ("card_chargebacks", "card_payments", "transaction_id"),
+    ("shop_orders", "shoppers", "customer_id"),
+    ("shop_order_lines", "shop_orders", "order_id"),
+    ("shop_order_lines", "shop_products", "product_id"),
+    ("shop_returns", "shop_order_lines", "order_item_id"),
+]
+
+
+def table_links_audit_job(spark: SparkSession, source_root: str, database: str) -> DataFrame:
+    """Count the rows of every child table whose link is NULL or points nowhere.
+
+    The latter are written, with all columns, to ``unmatched_<child>_<column>`` tables.
+    """
+    ensure_database(spark, database)
+
+    def audit(link: tuple[str, str, str]) -> tuple:
+        child, parent, column = link
+        rows, parents = read_named(spark, source_root, child), read_named(spark, source_root, parent)
+        lost = rows.where(F.col(column).isNotNull()).join(parents.select(column).distinct(), column, "left_anti")
+        unmatched = publish(lost.select(*rows.columns), f"{database}.unmatched_{child}_{column}").count()
+        total, known = rows.agg(F.count(F.lit(1)), F.count(column)).first()
+        return child, column, parent, total, total - known, unmatched
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        found = list(pool.map(audit, TABLE_LINKS))
+    return spark.createDataFrame(found, "child_table string, link_column string, parent_table string, "
+                                        "row_count bigint, null_count bigint, unmatched_count bigint")

@@ -71,3 +71,16 @@ def test_reruns_in_new_processes_replace_tables(spark, data_dir, scratch):
     assert normalized(spark.read.parquet(newest["hours"]).collect()) == normalized(schemes.hourly_timeout_counts(payments).collect())
     state = latest_per_key(spark.read.parquet(*versions(spark, os.path.join(warehouse, "state"))))
     assert normalized(state.collect()) == normalized(latest_per_key(payments).collect())
+
+
+def test_links_audit_counts_and_keeps_lost_rows(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    jobs.ensure_database(spark, "links_test", _location(scratch, "links_test"))
+    found = {(row.child_table, row.link_column): row for row in jobs.table_links_audit_job(spark, root, "links_test").collect()}
+    assert len(found) == 9
+    for (child, column), row in found.items():
+        rows = read_named(spark, root, child).collect()
+        known = {parent[column] for parent in read_named(spark, root, row.parent_table).select(column).collect()}
+        lost = [line for line in rows if line[column] is not None and line[column] not in known]
+        assert (row.row_count, row.null_count, row.unmatched_count) == (len(rows), sum(line[column] is None for line in rows), len(lost))
+        assert normalized(spark.table(f"links_test.unmatched_{child}_{column}").collect()) == normalized(lost)
