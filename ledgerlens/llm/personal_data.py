@@ -3,9 +3,10 @@
 Emails, IP addresses, card and phone numbers that match a strict pattern and its check
 are always found. Looser generators propose further, overlapping spans, such as phone
 numbers without a country code or written-out emails. Gradient-boosted trees judge each
-by its format and surroundings, having learned from the strict matches and from
-proposals that fail every check. A threshold for each kind, set on documents that the
-trees have not seen, decides which proposals are personal data.
+by its format and surroundings. They learn from the strict matches, from the same matches
+rewritten in looser forms, and from spans that a check proves to be something else, such
+as dates; other proposals may be either and teach nothing. A threshold for each kind, set
+on examples that the trees have not seen, decides which proposals are personal data.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: Documents that the trees and thresholds are learned from, about.
 SAMPLE_DOCUMENTS = 20_000
 
-#: Least share of true finds among a kind's accepted proposals in the held-out sample.
+#: Least share of true finds among a kind's accepted spans in the held-out examples.
 LEAST_PRECISION = 0.98
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -37,7 +38,12 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _NUMBERS = re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}")
-_WRITTEN_EMAIL = re.compile(r"[\w.+-]{1,64}\s?(?:\(at\)|\[at\]|@)\s?[\w-]{1,64}(?:\s?(?:\(dot\)|\[dot\]|\.)\s?[\w-]{2,24}){1,4}")
+_DOT = r"(?:\s?[(\[]dot[)\]]\s?|\sdot\s|\s\.\s|\.)"  # a full stop before a space ends a sentence
+_WRITTEN_EMAIL = re.compile(
+    rf"[\w.+-]{{1,64}}(?:\s?(?:[(\[]at[)\]]|@)\s?[\w-]{{1,64}}(?:{_DOT}[\w-]{{2,24}}){{1,4}}|\sat\s[\w-]{{1,64}}(?:\sdot\s[\w-]{{2,24}}){{1,4}})", re.I)
+_WRITTEN_START = re.compile(r"(?:(?<![\w+-])[\w+-]{1,64}(?:\s?[(\[]dot[)\]]\s?|\sdot\s))+$", re.I)
+_DATE = re.compile(r"(?:1[89]|20)\d\d([./-])[01]?\d\1[0-3]?\d|[0-3]?\d([./-])[0-3]?\d\2(?:1[89]|20)\d\d|(?:1[89]|20)\d\d ?[-/] ?(?:1[89]|20)\d\d")
+_OTHER_NUMBER = re.compile(r"\b(?:order|invoice|item|serial|version|isbn|issn)(?: (?:no|number|id))?[\s.:#]*$", re.I)
 _HINTS = {"email": "mail", "ip": "host|server|address", "card": "card|visa|credit", "phone": "phone|call|tel|fax|mobile"}
 _HINTS = [re.compile(_HINTS[kind], re.I) for kind in KINDS]
 _AROUND = 24  # characters of context on each side
@@ -107,8 +113,12 @@ def proposals(text: str) -> list[tuple[str, int, int]]:
             digits = sum(map(str.isdigit, piece))
             kinds = [("ip", piece.count(".") == 3), ("card", 13 <= digits <= 19), ("phone", 7 <= digits <= 15)]
             found |= {(kind, start, end) for kind, fits in kinds if fits}
-    if "@" in text or "at)" in text or "at]" in text:
-        found |= {("email", *match.span()) for match in _WRITTEN_EMAIL.finditer(text)}
+    lower = text.lower()
+    if "@" in text or "at)" in lower or "at]" in lower or " dot " in lower:
+        for match in _WRITTEN_EMAIL.finditer(text):
+            begin = max(0, match.start() - 100)
+            more = _WRITTEN_START.search(text[begin:match.start()])
+            found.add(("email", begin + more.start() if more else match.start(), match.end()))
     return sorted(found)
 
 
@@ -122,7 +132,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         span.count("."), span.count("-"), span.count(" "), span.count("/"), span.count("("),
         passes_luhn(digits[:64]), max((min(int(group[:9]), 999) for group in groups), default=0),
         before[-1:].isalnum(), after[:1].isalnum(), before[-1:].isspace(), after[:1].isspace(), before[-1:] in "\"'=", sum(map(str.isdigit, before + after)),
-        *(bool(hint.search(before)) for hint in _HINTS))]
+        *(bool(hint.search(before)) for hint in _HINTS), bool(_OTHER_NUMBER.search(before)), bool(_DATE.fullmatch(span)), span[-2:].isalpha())]
 
 
 def _score(trees: list[tuple[float, Tree]], values: list[float]) -> float:
@@ -154,14 +164,74 @@ def spans_of(text: str, detector: Detector) -> list[tuple[str, int, int, float]]
     return sorted(kept, key=lambda x: (KINDS.index(x[0]), x[1]))
 
 
+def is_something_else(text: str, kind: str, start: int, end: int) -> bool:
+    """Whether a check proves that a proposal is not of its kind."""
+    span = text[start:end]
+    if kind == "email":
+        return not re.search(r"[^\W\d_]{2,}$", span)  # no top-level domain
+    if text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum():
+        return True  # part of a longer word
+    if kind == "card":
+        return not passes_luhn("".join(filter(str.isdecimal, span)))
+    if kind == "ip":
+        return any(int(part[:9]) > 255 for part in re.findall(r"[0-9]+", span))
+    return bool(_DATE.fullmatch(span) or _OTHER_NUMBER.search(text[max(0, start - _AROUND):start]))
+
+
+def looser_forms(kind: str, match: str) -> list[str]:
+    """A strict match as people also write it."""
+    if kind == "email":
+        local, domain = match.split("@")
+        return [local + at + domain.replace(".", dot) for at, dot in
+                ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" at ", " dot "), (" (at) ", "."), (" @ ", "."))]
+    if kind == "ip":
+        return [match.replace(".", " . ")]
+    digits = "".join(filter(str.isdecimal, match))
+    if kind == "card":
+        return [mark.join(re.findall(r"[0-9]{1,4}", digits)) for mark in (".", "/", " - ")]
+    # Without the country code: up to the first mark, or else one digit for +1 and +7 and two for others.
+    national = re.sub(r"^\+[0-9]{1,3}[\x20.-]*(?=[\x20(.-])[\x20.-]*|^\+[17]|^\+[0-9]{2}", "", match)
+    digits = "".join(filter(str.isdecimal, national))
+    groups = (digits[:-7], digits[-7:-4], digits[-4:])
+    return [national, *(mark.join(filter(None, groups)) for mark in "- ."), *([f"({groups[0]}) {groups[1]}-{groups[2]}"] if groups[0] else [])]
+
+
+def _something_else(kind: str, match: str) -> list[str]:
+    """Text like a strict match that is none, by ``is_something_else``."""
+    digits = "".join(filter(str.isdecimal, match))
+    if kind == "email":
+        return [f"{match.split('@')[0]} @ {len(match)}.30"]
+    if kind == "ip":
+        return [re.sub(r"^[0-9]+", str(256 + len(digits) * 37), match)]
+    if kind == "card":
+        return [digits[:-1] + str((int(digits[-1]) + 1) % 10)]
+    year, month, day = 1900 + int(digits[-3:]) % 130, 1 + int(digits[-2:]) % 12, 1 + int(digits[-4:]) % 28
+    return [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}-{year + 4}", f"order {digits[-8:]}", f"a{digits[-10:]}f"]
+
+
+def _labelled(text: str) -> list[tuple[list[float], float]]:
+    """Features and labels of all spans in a text, or made from it, that are known to be personal data or not."""
+    strict = strict_spans(text)
+    rows = [(features(text, *span), 1.0) for span in strict]
+    rows += [(features(text, *span), 0.0) for span in proposals(text)
+             if not any(span[1] < end and start < span[2] for _, start, end in strict) and is_something_else(text, *span)]
+    for kind, start, end in strict:
+        before, after = text[max(0, start - _AROUND):start], text[end:end + _AROUND]
+        for form in looser_forms(kind, text[start:end]):
+            whole = (kind, len(before), len(before) + len(form))
+            # Parts of the match are no finds, as masking them would leave the rest; nor are other kinds.
+            rows += [(features(before + form + after, *span), float(span == whole)) for span in proposals(before + form + after)
+                     if whole[1] <= span[1] and span[2] <= whole[2]]
+        for form in _something_else(kind, text[start:end]):
+            other = before + form + after
+            rows += [(features(other, *span), 0.0) for span in proposals(other)
+                     if len(before) <= span[1] and span[2] <= len(before) + len(form) and is_something_else(other, *span)]
+    return rows
+
+
 def _examples(batches):
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            strict = strict_spans(text.as_py())
-            rows += [(features(text.as_py(), *span), 1.0) for span in strict]
-            rows += [(features(text.as_py(), *span), 0.0) for span in proposals(text.as_py())
-                     if not any(span[1] < end and start < span[2] for _, start, end in strict)]
+        rows = [row for text in batch["text"] for row in _labelled(text.as_py())]
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], pa.list_(pa.float64())), pa.array([y for _, y in rows], pa.float64())],
                                          ["values", "label"])
 
@@ -183,9 +253,10 @@ def _exported(node) -> Tree:
 def learn(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Detector:
     """Learn to judge proposals from about ``sample_documents`` whole texts.
 
-    The texts are chosen by a hash. Four fifths train the trees; on the rest, each kind
-    gets the least threshold at which ``LEAST_PRECISION`` of the accepted are strict
-    matches. Without both matches and failed proposals to learn from there are no trees.
+    The texts are chosen by a hash. Four fifths of the examples train the trees; on the
+    rest, each kind gets the least threshold from 0.5 on at which ``LEAST_PRECISION`` of the
+    accepted are personal data. Of a kind without a strict match in the sample no proposal
+    is accepted.
     """
     share = sample_documents / max(1, documents.count())
     place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", F.substring("text", 1, 100)), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -207,10 +278,11 @@ def learn(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Det
     thresholds = {}
     for kind, name in enumerate(KINDS):
         hits = n = 0
-        for row in sorted((row for row in binned if row["kind"] == kind), key=lambda row: -row["score"]):
+        ranked = sorted((row for row in binned if row["kind"] == kind), key=lambda row: -row["score"])
+        for row, lower in zip(ranked, [*(row["score"] for row in ranked[1:]), 0.0]):
             hits, n = hits + row["hits"], n + row["n"]
             if hits >= LEAST_PRECISION * n and row["score"] >= 0.5:
-                thresholds[name] = row["score"]
+                thresholds[name] = max(0.5, (row["score"] + lower) / 2)  # halfway to the next, as new texts score in between
     return Detector(trees, thresholds)
 
 

@@ -44,6 +44,22 @@ def test_trees_add_likely_spans_and_keep_strict_ones(spark):
         assert sum(s["score"] < 1 for s in found[doc_id]) == 0 or doc_id % 5 == 3
 
 
+def test_loose_forms_are_found_in_texts_not_learned_from(spark):
+    # All personal data here is made up for the test.
+    seen = []
+    for n in range(400):
+        extra = [f"+1 ({200 + n}) 555-{n * 7:04}", f"me.{n}@mail{n % 7}.example.com", "4539578763621486", f"10.{n % 250}.110.7"][n % 4]
+        seen.append((n, f"{prose('en', 20, n)} {extra} {prose('en', 20, n + 1)}"))
+        seen.append((1000 + n, f"{prose('en', 9, n)} (212) 555-{n:04} {prose('en', 9, n)} jo{n} (at) example (dot) org {prose('en', 9, n)}"))
+    detector = personal_data.learn(documents(spark, seen))
+    loose = {"(646) 555-0123": "phone", "646-555-0199": "phone", "jane.doe (at) example (dot) net": "email",
+             "jane dot doe at example dot net": "email", "jane[at]example.net": "email",
+             "2024-05-17": None, "order 12345678": None, "a90433955bf": None, "4539578763621487": None}
+    texts = [f"{prose('de', 12, n)} so {text} und. Dann {prose('de', 12, n)}" for n, text in enumerate(loose)]
+    got = {row["doc_id"]: row["text"] for row in personal_data.redact(documents(spark, list(enumerate(texts))), detector).collect()}
+    assert got == {n: texts[n].replace(text, f"[{kind}]") if kind else texts[n] for n, (text, kind) in enumerate(loose.items())}
+
+
 def test_redaction_and_odd_rows(spark):
     texts = [*ODD_TEXTS, "write a.b@example.com or +1 555 555 0100!", "9" * 50_000, "@" * 5000, "1." * 20_000]
     table = documents(spark, list(enumerate(texts)))
