@@ -3,7 +3,8 @@
 Words are brought to one form: lower case without outer punctuation, and typed
 placeholders for numbers, names (capitalised words inside a sentence) and units after a
 number. Windows of such words form templates; a text and a benchmark item that share a
-template are joined on its hash. A re-parameterised question fills the same slots with
+template are joined on its hash. As a text in capitals or lower case hides which words are
+names, names also form windows as ordinary words. A re-parameterised question fills the same slots with
 other values, but consistently: wherever the item repeats a value, the text repeats one
 too. Places where the values don't match up so are chance likenesses and don't count.
 """
@@ -35,7 +36,7 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h h
                   "week weeks month months year years % eur usd gbp dollar dollars euro euros cent cents "
                   "meter meters metre metres mile miles gram grams liter liters litre litres degree degrees".split())
 
-_NUMBER, _NAME, _UNIT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("number", "name", "unit"))
+_NUMBER, _NAME, _UNIT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in (" number", " name", " unit"))  # no word has a space
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 24
 _SLICE_BYTES = 2 << 20  # of text whose words are held at a time
@@ -67,26 +68,39 @@ class Words:
         at, self.text, after_stop = at[kept], text[kept], after_stop[kept]
         number, name = number[at], capital[at] & ~after_stop
         unit = unit[at] & np.concatenate([[False], number[:-1]])[:len(at)]
-        self.code = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, code[at])))
-        self.slot = number | name | unit
+        named = np.where(number, _NUMBER, np.where(unit, _UNIT, code[at]))
+        self.codes = [np.where(name & ~number & ~unit, _NAME, named), named]
+        self.filled = [number | name | unit, number | unit]
         self.plain, self.at = plain, at
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """First place and hash of every template window that lies in one text."""
-        n = max(0, len(self.code) - WINDOW + 1)
+    def _hashes(self, code: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the ``length`` words from every place on, and whether they lie in one text."""
+        n = max(0, len(code) - length + 1)
         total = np.zeros(n, "u8")
-        for step in range(WINDOW):
-            total = (total ^ self.code[step:step + n]) * _BASE
+        for step in range(length):
+            total = (total ^ code[step:step + n]) * _BASE
             total ^= total >> np.uint64(29)
-        filled = np.concatenate([[0], np.cumsum(self.slot)])
-        whole = (self.text[:n] == self.text[WINDOW - 1:WINDOW - 1 + n]) & (
-            filled[WINDOW:WINDOW + n] - filled[:n] <= WINDOW - LEAST_PLAIN)
-        first = np.flatnonzero(whole)
-        return first, total[first]
-
-    def slots(self, first: int) -> list[str]:
-        """Values in the slots of the window that starts at ``first``, in order."""
-        where = first + np.flatnonzero(self.slot[first:first + WINDOW])
+        return total, self.text[:n] == self.text[length - 1:length - 1 + n]
+
+    def _slots_in_window(self, form: int) -> np.ndarray:
+        n = max(0, len(self.at) - WINDOW + 1)
+        filled = np.concatenate([[0], np.cumsum(self.filled[form])])
+        return filled[WINDOW:WINDOW + n] - filled[:n]
+
+    def windows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By form, first place and hash of every template window that lies in one text.
+
+        Names are placeholders in form 0 and ordinary words in form 1, which only windows with names have.
+        """
+        slots, unnamed = self._slots_in_window(0), self._slots_in_window(1)
+        for form, usable in enumerate([slots <= WINDOW - LEAST_PLAIN, (unnamed < slots) & (unnamed <= WINDOW - LEAST_PLAIN)]):
+            total, whole = self._hashes(self.codes[form], WINDOW)
+            first = np.flatnonzero(whole & usable)
+            yield form, first, total[first]
+
+    def slots(self, form: int, first: int) -> list[str]:
+        """Values in the slots of the window of this form that starts at ``first``, in order."""
+        where = first + np.flatnonzero(self.filled[form][first:first + WINDOW])
         return self.plain.take(pa.array(self.at[where])).to_pylist()
 
 
@@ -95,13 +109,13 @@ def _templates(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tu
     begun = 0
     for part in slices(texts, _SLICE_BYTES):
         words = Words(part)
-        first, hashes = words.windows()
-        if wanted is not None:
-            bit = hashes & np.uint64((1 << _FILTER_BITS) - 1)
-            hit = wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1") & 1 > 0
-            first, hashes = first[hit], hashes[hit]
-        begin = np.searchsorted(words.text, words.text[first])
-        yield begun + words.text[first], [hashes.view("i8"), (first - begin).astype("i4"), [words.slots(at) for at in first]]
+        for form, first, hashes in words.windows():
+            if wanted is not None:
+                bit = hashes & np.uint64((1 << _FILTER_BITS) - 1)
+                hit = wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1") & 1 > 0
+                first, hashes = first[hit], hashes[hit]
+            begin = np.searchsorted(words.text, words.text[first])
+            yield begun + words.text[first], [hashes.view("i8"), (first - begin).astype("i4"), [words.slots(form, at) for at in first]]
         begun += len(part)
 
 

@@ -18,6 +18,14 @@ def test_other_values_count_only_if_consistent(spark):
     assert {(row["doc_id"], row["same_values"]) for row in found.collect()} == {(0, True), (1, False), (3, True)}
 
 
+def test_case_does_not_hide_names(spark):
+    # Made up for the test: the question in capitals, in lower case, and with another number.
+    texts = [QUESTION.upper(), QUESTION.lower(), QUESTION.upper().replace("7", "9"), QUESTION.upper().replace("ANNA", "Anna")]
+    found = decontaminate.find_leaks(documents(spark, list(enumerate(texts))), _items(spark, [QUESTION, QUESTION.lower()]))
+    assert {(row["doc_id"], row["item_id"]): (row["share"], row["same_values"]) for row in found.collect()} == {
+        (doc, item): (1.0, doc != 2) for doc in range(4) for item in range(2)}
+
+
 def test_whole_texts_are_searched_and_clean_ones_stay(spark):
     items = [prose("de", 40, n) for n in range(20)]
     dirty = [prose("fr", 30_000, 1) + " " + items[3], items[3] + " " + items[4], items[3].upper()]
