@@ -6,7 +6,8 @@ number. Windows of such words form templates; a text and a benchmark item that s
 template are joined on its hash. As a text in capitals or lower case hides which words are
 names, names also form windows as ordinary words. A re-parameterised question fills the same slots with
 other values, but consistently: wherever the item repeats a value, the text repeats one
-too. Places where the values don't match up so are chance likenesses and don't count.
+too. Windows where the values don't match up so are chance likenesses and don't count,
+unless they hold the item's own values.
 """
 
 from __future__ import annotations
@@ -130,12 +131,30 @@ def _mapper(key: str, wanted: np.ndarray | None = None):
     return run
 
 
+COUNTED = "struct<found:array<int>,literal:array<int>,seen:array<int>>"
+
+
+def _counted(occurrences: pa.Array) -> pa.Array:
+    """Of each occurrence, the item's windows that count, those with its own values, and all."""
+    rows = []
+    for hits in occurrences.to_pylist():
+        values = {}
+        for hit in hits:
+            for own, other in zip(hit["item"], hit["text"]):
+                values.setdefault(own, set()).add(other)
+        literal = {hit["place"] for hit in hits if hit["item"] == hit["text"]}
+        found = literal | {hit["place"] for hit in hits if all(len(values[own]) == 1 for own in hit["item"])}
+        rows.append({"found": list(found), "literal": list(literal), "seen": list({hit["place"] for hit in hits})})
+    places = pa.list_(pa.int32())
+    return pa.array(rows, pa.struct([("found", places), ("literal", places), ("seen", places)]))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Benchmark items (item_id, text) that ``documents`` (doc_id, text) hold.
 
     Returns doc_id, item_id, share (of the item's template windows found in the document)
-    and same_values (whether every slot found holds the item's own value; false means a
-    re-parameterised question). A pair is returned from ``least_share`` on. Null texts
+    and same_values (whether every slot found holds the item's own value; false means that
+    a name, number or unit was changed). A pair is returned from ``least_share`` on. Null texts
     hold nothing, and items under ``WINDOW`` words are not searched for. Repeated
     documents or items give the result of one. Other columns are not read.
     """
@@ -147,20 +166,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     wanted = np.packbits(wanted, bitorder="little")
 
     found = documents.select("doc_id", "text").mapInArrow(_mapper("doc_id", wanted), "doc_id long, " + MATCH_SCHEMA)
-    pairs = (found.join(items, "window")
-             .withColumn("_pairs", F.arrays_zip(F.col("_item_slots").alias("item"), F.col("slots").alias("text")))
-             .withColumn("_shift", F.col("place") - F.col("_item_place")))
     # One occurrence of an item in a text is all its windows at one distance.
-    occurrence = pairs.groupBy("doc_id", "item_id", "_shift").agg(
-        F.collect_set("_item_place").alias("_places"),
-        F.array_distinct(F.flatten(F.collect_set("_pairs"))).alias("_pairs"))
-    one_to_one = (F.size("_pairs") == F.size(F.array_distinct("_pairs.item"))) & (
-        F.size("_pairs") == F.size(F.array_distinct("_pairs.text")))
+    occurrences = (found.join(items, "window").groupBy("doc_id", "item_id", F.col("place") - F.col("_item_place"))
+                   .agg(F.collect_set(F.struct(F.col("_item_place").alias("place"), F.col("_item_slots").alias("item"), F.col("slots").alias("text"))).alias("_hits"))
+                   .select("doc_id", "item_id", F.arrow_udf(_counted, COUNTED)("_hits").alias("_places")))
+
+    def number_of(places: str):
+        return F.size(F.array_distinct(F.flatten(F.collect_list(f"_places.{places}"))))
+
     sizes = items.groupBy("item_id").agg(F.countDistinct("_item_place").alias("_windows"))
-    return (occurrence.where(one_to_one)
-            .groupBy("doc_id", "item_id").agg(
-                F.size(F.array_distinct(F.flatten(F.collect_list("_places")))).alias("_found"),
-                F.min(F.forall("_pairs", lambda pair: pair["item"] == pair["text"])).alias("same_values"))
+    return (occurrences.groupBy("doc_id", "item_id").agg(
+                number_of("found").alias("_found"), (number_of("literal") == number_of("seen")).alias("same_values"))
             .join(sizes, "item_id")
             .withColumn("share", F.col("_found") / F.col("_windows"))
             .where(F.col("share") >= least_share)

@@ -26,6 +26,18 @@ def test_case_does_not_hide_names(spark):
         (doc, item): (1.0, doc != 2) for doc in range(4) for item in range(2)}
 
 
+def test_one_changed_value_discards_only_its_windows(spark):
+    # Made up for the test: a long question with one of two equal numbers changed, and one with two equal new numbers.
+    long = f"{prose('en', 30, 1)} has 5 apples {prose('en', 30, 2)} has 5 pears {prose('en', 30, 3)}"
+    fruit = "The boy has 5 apples and the girl has 7 pears in the house by the river."
+    texts = [long.replace("5 pears", "6 pears"), fruit.replace("5", "8").replace("7", "8"), long]
+    found = decontaminate.find_leaks(documents(spark, list(enumerate(texts))), _items(spark, [long, fruit]))
+    got = {(row["doc_id"], row["item_id"]): (row["share"], row["same_values"]) for row in found.collect()}
+    assert got.keys() == {(0, 0), (1, 1), (2, 0)}
+    assert 0.8 < got[0, 0][0] < 1 and not got[0, 0][1]
+    assert got[1, 1] == (1, False) and got[2, 0] == (1, True)
+
+
 def test_whole_texts_are_searched_and_clean_ones_stay(spark):
     items = [prose("de", 40, n) for n in range(20)]
     dirty = [prose("fr", 30_000, 1) + " " + items[3], items[3] + " " + items[4], items[3].upper()]
