@@ -38,6 +38,15 @@ def test_one_changed_value_discards_only_its_windows(spark):
     assert got[1, 1] == (1, False) and got[2, 0] == (1, True)
 
 
+def test_short_items_and_rows_of_names_or_numbers_are_found_word_for_word(spark):
+    items = ["What is the capital of France?", "Which river runs through Vienna, Budapest, Belgrade, Bratislava and Novi Sad?",
+             "Continue the row 1 1 2 3 5 8 13 21 34", "Days in a leap year and in others?"]
+    around = prose("de", 20, 1)
+    texts = [f"{around} 3 {item} {around} {item}" for item in items] + [items[0].replace("France", "Spain"), items[2].replace("5 8", "6 9"), around]
+    found = decontaminate.find_leaks(documents(spark, list(enumerate(texts))), _items(spark, items))
+    assert {(row["doc_id"], row["item_id"], row["share"], row["same_values"]) for row in found.collect()} == {(n, n, 1.0, True) for n in range(4)}
+
+
 def test_whole_texts_are_searched_and_clean_ones_stay(spark):
     items = [prose("de", 40, n) for n in range(20)]
     dirty = [prose("fr", 30_000, 1) + " " + items[3], items[3] + " " + items[4], items[3].upper()]
