@@ -33,6 +33,9 @@ LEAST_PLAIN = 5
 #: Share of an item's windows that a text must hold to count as a leak of the item.
 LEAST_SHARE = 0.5
 
+#: Windows in a row, found word for word, that are a leak of an item of any length: 32 words.
+LEAST_RUN = 25
+
 #: Units that become a placeholder after a number.
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h hr hrs hour hours day days "
                   "week weeks month months year years % eur usd gbp dollar dollars euro euros cent cents "
@@ -170,11 +173,11 @@ def _mapper(key: str, wanted: np.ndarray | None = None, lengths: list[int] = ())
     return run
 
 
-COUNTED = "struct<found:array<int>,templates:array<int>,literal:array<int>,seen:array<int>>"
+COUNTED = "struct<found:array<int>,templates:array<int>,literal:array<int>,seen:array<int>,run:int>"
 
 
 def _counted(occurrences: pa.Array) -> pa.Array:
-    """Of each occurrence, the item's windows that count, those of them that are templates, those with its own values, and all."""
+    """Of each occurrence, the item's windows that count, those of them that are templates, those with its own values, and all; and the most in a row with its own values."""
     rows = []
     for hits in occurrences.to_pylist():
         values = {}
@@ -183,10 +186,14 @@ def _counted(occurrences: pa.Array) -> pa.Array:
                 values.setdefault(own, set()).add(other)
         literal = {hit["place"] for hit in hits if hit["item"] == hit["text"]}
         found = literal | {hit["place"] for hit in hits if all(len(values[own]) == 1 for own in hit["item"])}
+        run = longest = 0
+        for place in sorted(literal):
+            run = run + 1 if place - 1 in literal else 1
+            longest = max(longest, run)
         templates = found & {hit["place"] for hit in hits if hit["template"]}
-        rows.append({"found": list(found), "templates": list(templates), "literal": list(literal), "seen": list({hit["place"] for hit in hits})})
+        rows.append({"found": list(found), "templates": list(templates), "literal": list(literal), "seen": list({hit["place"] for hit in hits}), "run": longest})
     places = pa.list_(pa.int32())
-    return pa.array(rows, pa.struct([("found", places), ("templates", places), ("literal", places), ("seen", places)]))
+    return pa.array(rows, pa.struct([("found", places), ("templates", places), ("literal", places), ("seen", places), ("run", pa.int32())]))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -195,7 +202,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     Returns doc_id, item_id, share (of the item's windows found in the document, or of its
     templates alone if that is more)
     and same_values (whether every slot found holds the item's own value; false means that
-    a name, number or unit was changed). A pair is returned from ``least_share`` on. Null texts
+    a name, number or unit was changed). A pair is returned from ``least_share`` on, and
+    with any share if ``LEAST_RUN`` windows in a row are found word for word. Null texts
     hold nothing. Items under ``WINDOW`` words are found word for word, so one of a word or
     two is held by every text that uses them. Repeated
     documents or items give the result of one. Other columns are not read.
@@ -220,11 +228,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     sizes = items.groupBy("item_id").agg(
         F.countDistinct("_item_place").alias("_windows"), F.countDistinct(F.when(F.col("template"), F.col("_item_place"))).alias("_templates"))
     return (occurrences.groupBy("doc_id", "item_id").agg(
-                number_of("found").alias("_found"), number_of("templates").alias("_found_templates"),
+                number_of("found").alias("_found"), number_of("templates").alias("_found_templates"), F.max("_places.run").alias("_run"),
                 (number_of("literal") == number_of("seen")).alias("same_values"))
             .join(sizes, "item_id")
             .withColumn("share", F.greatest(F.col("_found") / F.col("_windows"), F.try_divide("_found_templates", "_templates")))
-            .where(F.col("share") >= least_share)
+            .where((F.col("share") >= least_share) | (F.col("_run") >= LEAST_RUN))
             .select("doc_id", "item_id", "share", "same_values"))
 
 

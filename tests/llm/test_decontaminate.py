@@ -47,6 +47,14 @@ def test_short_items_and_rows_of_names_or_numbers_are_found_word_for_word(spark)
     assert {(row["doc_id"], row["item_id"], row["share"], row["same_values"]) for row in found.collect()} == {(n, n, 1.0, True) for n in range(4)}
 
 
+def test_long_quotes_count_whatever_the_length_of_the_item(spark):
+    item = prose("en", 500, 1)
+    quotes = [" ".join(item.split()[100:100 + words]) for words in (200, 32, 20)]
+    texts = [f"{prose('de', 50, 1)} {quote.upper()} {prose('fr', 50, 1)}" for quote in quotes]
+    found = decontaminate.find_leaks(documents(spark, list(enumerate(texts))), _items(spark, [item])).collect()
+    assert {row["doc_id"] for row in found} == {0, 1} and all(row["share"] < 0.5 for row in found)
+
+
 def test_whole_texts_are_searched_and_clean_ones_stay(spark):
     items = [prose("de", 40, n) for n in range(20)]
     dirty = [prose("fr", 30_000, 1) + " " + items[3], items[3] + " " + items[4], items[3].upper()]
