@@ -231,7 +231,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` without near-duplicates: of each group, the document of the smallest doc_id.
 
-    All columns stay. Of rows that repeat a doc_id each stays if the document does.
+    All columns stay. Of rows that repeat a doc_id each stays if the document does. Rows with
+    a null doc_id can't be told apart and stay.
     """
     first = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    return documents.join(first, "doc_id", "left_semi").select(documents.columns).union(documents.where("doc_id is null"))

@@ -71,3 +71,10 @@ def test_chain_and_split_groups(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_rows_without_an_id_stay(spark):
+    rows = [(None, prose("en", 50, 1)), (None, prose("en", 50, 1)), (None, None), (1, prose("en", 50, 1)), (2, prose("en", 50, 1)), (3, prose("de", 50, 2))]
+    kept = simhash.keep_one_of_each(documents(spark, rows))
+    assert kept.columns == documents(spark, []).columns
+    assert sorted((row["doc_id"] or 0, row["text"] or "") for row in kept.collect()) == sorted((n or 0, text or "") for n, text in rows if n != 2)
