@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chat, decontaminate, language, neighbours, packing, personal_data, sharding, simhash, url_rules, wavelet
+from ledgerlens.llm import (
+    chat, decontaminate, language, manifest, neighbours, packing, personal_data, phrases, quality, sharding, simhash, url_rules, wavelet,
+)
 from ledgerlens.llm.storage import new_folder, small_batches
 from ledgerlens.llm.tokens import tokenizer_text
 
@@ -19,6 +21,10 @@ TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
+#: Least score of a document that is kept.
+ACCEPTED_QUALITY = 0.3
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name``; its texts will reach Python workers in small batches."""
     small_batches(spark)
@@ -107,3 +113,32 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.shuffled_shards(sizes, ["doc_id", "text_crc32", "size"], 8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Every document's place in the manifest, and whether the copy that was received fits it.
+
+    The copy differs at most in its number of characters, ``received_n_chars``.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    received = ["received_n_chars" if column == "n_chars" else column for column in columns]
+    leaves = documents.select("doc_id", "lang", manifest.row_digest(*columns).alias("leaf"), manifest.row_digest(*received).alias("received"))
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return (manifest.with_proofs(leaves, "lang", ["doc_id"])
+            .withColumn("folded_root", manifest.folded(F.col("received"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is a good one, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out)
+    scored = quality.score(documents, quality.learn(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED_QUALITY).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
