@@ -12,7 +12,7 @@ on examples that the trees have not seen, decides which proposals are personal d
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,9 @@ KINDS = ("email", "ip", "card", "phone")
 #: Documents that the trees and thresholds are learned from, about.
 SAMPLE_DOCUMENTS = 20_000
 
+#: Strict matches of one text that the trees learn from; of more, as many evenly spread ones.
+MOST_TAUGHT = 500
+
 #: Least share of true finds among a kind's accepted spans in the held-out examples.
 LEAST_PRECISION = 0.98
 
@@ -102,13 +105,26 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _neighbours(numbers: str, offset: int) -> set[tuple[int, int]]:
+    """The whole of a run of numbers, and all neighbouring words in it with up to 19 digits together."""
+    words = [(part.start(), part.end(), sum(map(str.isdigit, part[0]))) for part in re.finditer(r"\S+", numbers)]
+    found = {(offset, offset + len(numbers))}
+    for at, (start, _, _) in enumerate(words):
+        digits = 0
+        for _, end, more in words[at:at + 19]:
+            digits += more
+            if digits > 19:
+                break
+            if digits >= 4:
+                found.add((offset + start, offset + end))
+    return found
+
+
 def proposals(text: str) -> list[tuple[str, int, int]]:
     """Spans that may be personal data, overlapping ones too."""
     found = set()
     for match in _NUMBERS.finditer(text):
-        pieces = {match.span()}
-        pieces |= {(match.start() + part.start(), match.start() + part.end()) for part in re.finditer(r"\S{7,}", match[0])}
-        for start, end in pieces:
+        for start, end in _neighbours(match[0], match.start()):
             piece = text[start:end]
             digits = sum(map(str.isdigit, piece))
             kinds = [("ip", piece.count(".") == 3), ("card", 13 <= digits <= 19), ("phone", 7 <= digits <= 15)]
@@ -145,21 +161,34 @@ def _score(trees: list[tuple[float, Tree]], values: list[float]) -> float:
     return float(1 / (1 + np.exp(-2 * np.clip(margin, -50, 50))))
 
 
+class _Taken:
+    """Spans of a text in order, to look up whether a place is free."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.spans = sorted((start, end) for _, start, end in spans)
+        self.longest = max((end - start for start, end in self.spans), default=0)
+
+    def free(self, start: int, end: int) -> bool:
+        near = self.spans[bisect_left(self.spans, (start - self.longest, 0)):bisect_left(self.spans, (end, 0))]
+        return all(other <= start for _, other in near)
+
+    def add(self, start: int, end: int) -> None:
+        insort(self.spans, (start, end))
+        self.longest = max(self.longest, end - start)
+
+
 def spans_of(text: str, detector: Detector) -> list[tuple[str, int, int, float]]:
     """Strict matches (score 1) and accepted proposals that overlap nothing better."""
     strict = strict_spans(text)
     if not detector.trees:
         return [(*span, 1.0) for span in strict]
-    scored = [(_score(detector.trees, features(text, *span)), span) for span in proposals(text)]
+    taken = _Taken(strict)
+    scored = [(_score(detector.trees, features(text, *span)), span) for span in proposals(text) if taken.free(*span[1:])]
     scored = [(score, span) for score, span in scored if score >= detector.thresholds.get(span[0], 2.0)]
-    taken = sorted((start, end) for _, start, end in strict)
     kept = [(*span, 1.0) for span in strict]
-    longest = max((end - start for start, end in taken), default=0)
     for score, (kind, start, end) in sorted(scored, key=lambda x: (-x[0], x[1][1] - x[1][2], x[1])):
-        near = bisect_left(taken, (start - longest, 0))
-        if all(other[1] <= start or other[0] >= end for other in taken[near:bisect_left(taken, (end, 0))]):
-            taken.insert(bisect_left(taken, (start, end)), (start, end))
-            longest = max(longest, end - start)
+        if taken.free(start, end):
+            taken.add(start, end)
             kept.append((kind, start, end, score))
     return sorted(kept, key=lambda x: (KINDS.index(x[0]), x[1]))
 
@@ -212,9 +241,11 @@ def _something_else(kind: str, match: str) -> list[str]:
 def _labelled(text: str) -> list[tuple[list[float], float]]:
     """Features and labels of all spans in a text, or made from it, that are known to be personal data or not."""
     strict = strict_spans(text)
+    taken = _Taken(strict)
+    other = [span for span in proposals(text) if taken.free(*span[1:]) and is_something_else(text, *span)]
+    strict, other = (spans[::1 + len(spans) // MOST_TAUGHT] for spans in (strict, other))
     rows = [(features(text, *span), 1.0) for span in strict]
-    rows += [(features(text, *span), 0.0) for span in proposals(text)
-             if not any(span[1] < end and start < span[2] for _, start, end in strict) and is_something_else(text, *span)]
+    rows += [(features(text, *span), 0.0) for span in other]
     for kind, start, end in strict:
         before, after = text[max(0, start - _AROUND):start], text[end:end + _AROUND]
         for form in looser_forms(kind, text[start:end]):

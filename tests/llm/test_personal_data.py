@@ -68,3 +68,9 @@ def test_redaction_and_odd_rows(spark):
     assert [got[n] for n in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert personal_data.learn(documents(spark, [])) == NONE
     assert personal_data.find_personal_data(documents(spark, []), NONE).count() == 0
+
+
+def test_a_number_beside_another_is_proposed_whole():
+    text = "call +1 (826) 555-4081 190.12.3.4 now"  # made up
+    found = {(kind, text[start:end]) for kind, start, end in personal_data.proposals(text)}
+    assert {("phone", "+1 (826) 555-4081"), ("ip", "190.12.3.4")} <= found
