@@ -50,7 +50,8 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.unsplit = "|".join([_UNSPLIT, *(rf"\Q{token}\E" for token in added)])  # their strings in a text stand for one id
         self.words = pa.array([], pa.large_string())
         self.codes = pa.array([], pa.large_binary())
 
@@ -78,15 +79,16 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids as unsigned 32-bit integers; none for a null text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, self.unsplit)
         marked = pc.replace_substring(pc.replace_substring(texts, " ", _MARK + " "), "\n", f"{_MARK}\n{_MARK}")
         marked = pc.replace_substring_regex(marked, r"([\pL\pN])([.,])", rf"\1{_MARK}\2")
-        split = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, _UNSPLIT), "", marked), _MARK)
+        split = pc.split_pattern(pc.if_else(whole, "", marked), _MARK)
         words = split.values.dictionary_encode()
         codes = self._coded(words.dictionary).take(words.indices)
         ends = np.frombuffer(codes.buffers()[1], "i8", len(codes) + 1)[split.offsets.to_numpy()] // 4
         ids = np.frombuffer(codes.buffers()[2] or b"", "<u4", int(ends[-1]))
         found = [ids[start:end] for start, end in zip(ends[:-1], ends[1:])]
-        for row in np.flatnonzero(pc.match_substring_regex(texts, _UNSPLIT).to_numpy(zero_copy_only=False)):
+        for row in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
             code = self.tokenizer.encode(texts[int(row)].as_py(), add_special_tokens=False)
             found[row] = np.array(code.ids, "<u4")
         return found

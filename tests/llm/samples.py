@@ -22,4 +22,4 @@ def documents(spark, rows):
     return spark.createDataFrame(full, "doc_id long, text string, lang string, component_id string")
 
 
-ODD_TEXTS = [None, "", " \t\n", "?!", "\x00", "a", "ÉÀ", "x" * 5000, "word " * 30_000, "a\u00a0b\u2003c  d", "日本語 テキスト", "😀 " * 9]
+ODD_TEXTS = [None, "a <|endoftext|> b.<|endoftext|>", "", " \t\n", "?!", "\x00", "a", "ÉÀ", "x" * 5000, "word " * 30_000, "a\u00a0b\u2003c  d", "日本語 テキスト", "😀 " * 9]

@@ -36,7 +36,6 @@ def test_sequences_hold_every_id_once(spark):
     table = documents(spark, list(enumerate(texts))).repartition(5)
     rows = packing.pack_documents(table, tokenizer_text(TOKENIZER)).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    plain.encode_special_tokens = True
     ids, room = {}, {}
     for row in sorted(rows, key=lambda row: (row["doc_id"], row["start"])):
         piece = np.frombuffer(row["ids"], "<u4").tolist()

@@ -33,7 +33,6 @@ def test_files_give_back_every_document(spark, scratch):
     path = f"{scratch}/tokens"
     wavelet.write_token_files(documents(spark, rows), path, tokenizer_text(TOKENIZER), shard_tokens=1000)
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    plain.encode_special_tokens = True
     start, expected = 0, []
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
