@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     either direction are fine. Every round hangs each node's larger neighbours, then the
     node itself and its smaller neighbours, on the smallest of them, until only stars are
     left. Rounds grow with the logarithm of the longest chain. A node's smallest neighbour
-    is found by a partial aggregation, so a hub's links never meet in one task.
+    is found by a partial aggregation and stored, so that adaptive execution can split a hub's
+    links in the join with it.
     """
     links = stored(_apart(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), "links")
     state = _state(links)
@@ -36,7 +37,7 @@ def _hang(links: DataFrame, both: bool) -> DataFrame:
     """Hang neighbours on each node's smallest one: its larger ones if ``both`` directions
     are looked at, else its smaller ones and itself."""
     near = links.union(links.select("b", "a")) if both else links
-    least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    least = stored(near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least")), "least")
     moved = near.join(least, "a").where(F.col("b") > F.col("a") if both else F.lit(True))
     hung = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not both:

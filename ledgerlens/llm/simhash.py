@@ -223,7 +223,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     parts = connected_components(similar_links(distinct.select("fingerprint")))
     grouped = (distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
-    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that adaptive execution can split a large component's rows in the join.
+    grouped = stored(grouped, "grouped")
+    least = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "least")
     labels = grouped.join(least, "component").select("fingerprint", "component_id")
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
