@@ -36,6 +36,9 @@ LEAST_SHARE = 0.5
 #: Windows in a row, found word for word, that are a leak of an item of any length: 32 words.
 LEAST_RUN = 25
 
+#: Words of the shortest items whose documents are removed; shorter ones occur by chance.
+LEAST_WORDS = 5
+
 #: Units that become a placeholder after a number.
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb ml l gal s sec min h hr hrs hour hours day days "
                   "week weeks month months year years % eur usd gbp dollar dollars euro euros cent cents "
@@ -236,9 +239,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
             .select("doc_id", "item_id", "share", "same_values"))
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; all columns stay.
+def without_leaks(documents: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``documents`` without those that hold a benchmark item of ``least_words`` or more; all columns stay.
 
     Rows with a null doc_id can't be told apart and stay.
     """
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    items = benchmark.where(F.size(F.split(F.trim("text"), r"\s+")) >= least_words)
+    return documents.join(find_leaks(documents, items).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -193,14 +193,8 @@ def code_lengths(texts: pa.Array, model: Model) -> np.ndarray:
     return total
 
 
-def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``documents``, read from the whole text alone.
-
-    ``score`` is the chosen language's probability when all languages are equally likely
-    beforehand. Texts that are null or have no letter, and all texts if no language was
-    learned, get ``und`` with score 0. Ties go to the first language in sorted order.
-    A document's own columns stay, but for ones of these two names, which are replaced.
-    """
+def _judge(model: Model):
+    """A function of a text column that gives lang_pred and score."""
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     def judge(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -217,5 +211,27 @@ def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFram
         best, score = (np.concatenate(column) for column in zip(*found)) if found else (np.empty(0, "i8"), np.empty(0))
         return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(score)], ["lang_pred", "score"])
 
-    kept = [c for c in documents.columns if c not in ("lang_pred", "score", "_found")]
-    return documents.select(*kept, judged(text).alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
+    return judged
+
+
+def identify(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` to ``documents``, read from the whole text alone.
+
+    ``score`` is the chosen language's probability when all languages are equally likely
+    beforehand. Texts that are null or have no letter, and all texts if no language was
+    learned, get ``und`` with score 0. Ties go to the first language in sorted order.
+    A document's own columns stay, but for ones of these two names, which are replaced.
+    """
+    kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
+    found = "_" * (1 + max(map(len, documents.columns)))  # a name that no column has
+    return documents.select(*kept, _judge(model)(text).alias(found)).select(*kept, f"{found}.lang_pred", f"{found}.score")
+
+
+def in_some_language(documents: DataFrame, model: Model) -> DataFrame:
+    """``documents`` whose ``text`` has a language; those that are null or have no letter go.
+
+    If no language was learned, every text with a letter stays. All columns stay as they are.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.where(_judge(model)("text")["lang_pred"] != UNDETERMINED)
