@@ -19,8 +19,7 @@ from ledgerlens.llm.tokens import tokenizer_text
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that have a language; those without a letter go."""
     small_batches(spark)
-    found = language.identify(docs, language.learn(docs))
-    return found.where(found["lang_pred"] != language.UNDETERMINED).select(docs.columns)
+    return language.in_some_language(docs, language.learn(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
