@@ -166,21 +166,6 @@ SELECT CAST(year(transaction_time) AS INTEGER) AS year, CAST(month(transaction_t
 FROM card_payments GROUP BY 1, 2
 """
 
-_RETAINED = """
-WITH um AS (
-  SELECT DISTINCT user_id, date_trunc('month', transaction_time) AS m
-  FROM card_payments WHERE user_id IS NOT NULL
-)
-SELECT CAST(count(DISTINCT a.user_id) AS BIGINT) AS retained_users, {labels}
-FROM um a JOIN um b ON a.user_id = b.user_id AND b.m = a.m + INTERVAL 1 MONTH
-GROUP BY a.m
-"""
-
-MONTHLY_RETENTION_SQL = _RETAINED.format(
-    labels="CAST(month(a.m) AS INTEGER) AS month, CAST(year(a.m) AS INTEGER) AS year")
-
-MONTHLY_RETENTION_BY_START_SQL = _RETAINED.format(labels="strftime(a.m, '%Y-%m-01') AS month")
-
 _MONTH_THEN_NEXT = f"""
 WITH spend AS (
   SELECT coalesce(user_id, -1) AS payer, date_trunc('month', transaction_time) AS month, round(sum(amount), 2) AS total
@@ -240,3 +225,40 @@ SELECT merchant_id, month, sum(ok)::BIGINT AS approved_count, coalesce(sum(paid)
        (coalesce(sum(paid), 0) - coalesce(sum(back), 0))::DECIMAL(23,2) AS net_amount
 FROM entry GROUP BY 1, 2
 """
+
+CARD_PAYMENT_BURSTS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM card_payments WHERE user_id IS NOT NULL),
+begun AS (
+  SELECT *, coalesce(transaction_time > lag(transaction_time) OVER w + INTERVAL 30 MINUTE, true) AS begins
+  FROM once WINDOW w AS (PARTITION BY user_id ORDER BY transaction_time, transaction_id)
+),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY user_id ORDER BY transaction_time, transaction_id) AS run FROM begun)
+SELECT user_id, min(transaction_time) AS burst_start, max(transaction_time) AS burst_end, count(*) AS payment_count,
+       count(DISTINCT merchant_id) AS merchant_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM numbered GROUP BY user_id, run HAVING count(*) > 1
+"""
+
+CARD_VELOCITY_SQL = """
+WITH once AS (SELECT DISTINCT transaction_id, user_id, transaction_time, amount FROM card_payments)
+SELECT a.transaction_id, a.user_id, a.transaction_time, CASE WHEN a.user_id IS NOT NULL THEN count(b.transaction_id) END AS earlier_count,
+       CAST(CASE WHEN a.user_id IS NOT NULL THEN coalesce(sum(b.amount), 0) END AS DECIMAL(22,2)) AS earlier_amount
+FROM once a LEFT JOIN once b
+  ON b.user_id = a.user_id AND b.transaction_time < a.transaction_time AND b.transaction_time >= a.transaction_time - INTERVAL 60 MINUTE
+GROUP BY a.transaction_id, a.user_id, a.transaction_time
+"""
+
+BREACH_POINT_MERCHANTS_SQL = """
+WITH fraud AS (
+  SELECT user_id, min(transaction_time) AS first_fraud FROM card_payments
+  WHERE transaction_id IN (SELECT transaction_id FROM card_fraud_flags WHERE fraud_flag IS NOT NULL) GROUP BY user_id
+)
+SELECT merchant_id, count(DISTINCT p.user_id) AS user_count,
+       count(DISTINCT p.user_id) FILTER (transaction_time < first_fraud AND transaction_time >= first_fraud - INTERVAL 720 HOUR) AS exposed_count,
+       exposed_count / user_count AS exposed_share
+FROM card_payments p LEFT JOIN fraud USING (user_id) WHERE p.user_id IS NOT NULL GROUP BY merchant_id
+"""
+
+MERCHANT_DAY_TOTALS_SQL = """
+SELECT CAST(transaction_time AS DATE) AS txn_date, merchant_id, count(*) AS payment_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM (SELECT DISTINCT * FROM card_payments) GROUP BY ALL
+"""

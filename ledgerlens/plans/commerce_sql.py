@@ -197,3 +197,37 @@ FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_
 JOIN popular pa ON pa.product_id = a.product_id JOIN popular pb ON pb.product_id = b.product_id
 GROUP BY 1, 2
 """
+
+_ORDERS_ONCE = "(SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders)"
+_LINES_ONCE = "(SELECT DISTINCT order_item_id, order_id, product_id, quantity * unit_price AS value FROM shop_order_lines)"
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH spent AS (SELECT order_id, sum(value) AS spent FROM {_LINES_ONCE} GROUP BY order_id),
+customers AS (
+  SELECT c.customer_id, CAST((SELECT max(order_date) FROM shop_orders) - max(order_date) AS INTEGER) AS recency_days,
+         count(*) AS order_count, CAST(coalesce(sum(spent), 0) AS DECIMAL(32,2)) AS spending
+  FROM shoppers c JOIN {_ORDERS_ONCE} o ON o.customer_id = c.customer_id AND order_date IS NOT NULL LEFT JOIN spent USING (order_id)
+  GROUP BY c.customer_id
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spending) - 1) // count(*) OVER () AS INTEGER) AS spending_score
+FROM customers
+"""
+
+OVERPAID_REFUNDS_SQL = f"""
+SELECT order_item_id, order_id, product_id, CAST(value AS DECIMAL(23,2)) AS paid_amount, count(*) AS return_count,
+       CAST(sum(refund_amount) AS DECIMAL(22,2)) AS refunded_amount, CAST(sum(refund_amount) - value AS DECIMAL(24,2)) AS excess_amount
+FROM {_LINES_ONCE} JOIN shop_returns USING (order_item_id) GROUP BY order_item_id, order_id, product_id, value
+HAVING sum(refund_amount) > value
+"""
+
+SHOP_SALES_CUBE_SQL = f"""
+SELECT grouping(month) = 0 AS by_month, grouping(city) = 0 AS by_city, grouping(category) = 0 AS by_category, month, city, category,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(32,2)) AS revenue, count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count
+FROM (
+  SELECT l.order_id, o.customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, city, category, value
+  FROM {_LINES_ONCE} l LEFT JOIN {_ORDERS_ONCE} o ON o.order_id = l.order_id
+  LEFT JOIN shoppers s ON s.customer_id = o.customer_id LEFT JOIN shop_products p ON p.product_id = l.product_id
+) GROUP BY CUBE (month, city, category)
+"""

@@ -9,13 +9,14 @@ table as a DataFrame.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.lineage import checkpoint_dir
 from ledgerlens.operators.versions import publish
-from ledgerlens.plans import folder_reports, jobs
-from ledgerlens.sources.loader import stream_path
+from ledgerlens.plans import folder_reports, jobs, merchant_days
+from ledgerlens.sources.loader import read_named, stream_path
 from ledgerlens.streaming import jobs as streams
 
 
@@ -102,3 +103,25 @@ def merchant_statements_job(spark: SparkSession, root: str) -> DataFrame:
 def table_links_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the rows whose links point nowhere; one row of counts per link."""
     return jobs.table_links_audit_job(spark, root, _database(spark, "ledgerlens_links"))
+
+
+def clean_scheme_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write one clean row per payment attempt; returns the table."""
+    return publish(folder_reports.clean_scheme_payments(spark, root), f"{_database(spark, 'ledgerlens_scheme_clean')}.scheme_payments")
+
+
+def shop_sales_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shop's sales by month, city and category with all subtotals; returns the table."""
+    return publish(folder_reports.shop_sales_cube(spark, root), f"{_database(spark, 'ledgerlens_shop_facts')}.shop_sales_cube")
+
+
+def refresh_merchant_day_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply each month of card payments, as it arrived, to this folder's table of daily totals; returns the totals."""
+    table = f"{_database(spark, 'ledgerlens_merchant_days')}.day_totals_{zlib.crc32(root.encode()):08x}"
+    return merchant_days.refresh_merchant_day_totals(read_named(spark, root, "card_payments"), table)
+
+
+def merchant_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Write daily summaries of card payment amounts; returns the months' percentiles, read from them."""
+    return merchant_days.merchant_amount_percentiles_job(
+        read_named(spark, root, "card_payments"), f"{_database(spark, 'ledgerlens_merchant_days')}.amount_summaries")

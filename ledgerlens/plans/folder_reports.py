@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import cards, commerce, schemes
+from ledgerlens.plans import card_risk, cards, commerce, scheme_cleaning, schemes, shop_planning
 from ledgerlens.sources.loader import read_named
 
 
@@ -373,3 +373,51 @@ def merchant_statements(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Products bought in the same order, and how much more often than by chance."""
     return commerce.products_bought_together(_t(spark, root, "shop_order_lines"))
+
+
+# Cleaning, risk and planning.
+
+def clean_scheme_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment attempt's latest message, in its usual spelling."""
+    return scheme_cleaning.clean_scheme_payments(_t(spark, root, "scheme_payments"), _t(spark, root, "scheme_merchants"))
+
+
+def card_payment_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of card payments of a user in quick succession."""
+    return card_risk.card_payment_bursts(_t(spark, root, "card_payments"))
+
+
+def card_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Every card payment with those of the same user in the hour before."""
+    return card_risk.card_velocity(_t(spark, root, "card_payments"))
+
+
+def breach_point_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants by the share of their users who paid there shortly before their first fraud."""
+    return card_risk.breach_point_merchants(_t(spark, root, "card_payments"), _t(spark, root, "card_fraud_flags"))
+
+
+def fraud_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud risk of every card payment from July 2024 on, learned from earlier ones."""
+    return card_risk.fraud_risk_scores(_t(spark, root, "card_payments"), _t(spark, root, "card_fraud_flags"))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend of each shop customer, scored 1 to 5."""
+    return shop_planning.customer_rfm_scores(_t(spark, root, "shoppers"), _t(spark, root, "shop_orders"), _t(spark, root, "shop_order_lines"))
+
+
+def overpaid_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with more refunded than paid."""
+    return shop_planning.overpaid_refunds(_t(spark, root, "shop_order_lines"), _t(spark, root, "shop_returns"))
+
+
+def shop_sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and customers by month, city and category, with every subtotal."""
+    return shop_planning.shop_sales_cube(
+        _t(spark, root, "shop_order_lines"), _t(spark, root, "shop_orders"), _t(spark, root, "shoppers"), _t(spark, root, "shop_products"))
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected sales of every product in the last three months of 2024."""
+    return shop_planning.product_demand_forecast(_t(spark, root, "shop_products"), _t(spark, root, "shop_orders"), _t(spark, root, "shop_order_lines"))

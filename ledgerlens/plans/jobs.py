@@ -58,6 +58,16 @@ def load_tables(spark: SparkSession, source_root: str, database: str, tables: di
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def load_csv_table(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:
+    """Load headered CSV files, line breaks within fields included, as the new content of ``table``.
+
+    If any file lacks a column or holds a value that doesn't fit its type, nothing is written.
+    """
+    rows = read_table(spark, path, schema, "csv", multi_line=True)
+    _force_parse(rows)
+    return publish(rows, table)
+
+
 def load_scheme_tables(spark: SparkSession, source_root: str, database: str, fmt: str = "parquet") -> DataFrame:
     """Load ``scheme_merchants`` and ``scheme_payments`` into typed tables."""
     return load_tables(spark, source_root, database, SCHEME_TABLES, fmt)

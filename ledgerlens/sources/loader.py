@@ -9,9 +9,10 @@ result is a plain projection of the scan.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -105,7 +107,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     Parquet and ORC tables are checked against the schema from a footer, or with
     ``every_file`` from every file's, since a file without a column would read as NULLs.
     CSV must carry a header whose names match the schema, and a malformed value fails the
-    read; quotes inside quoted values are doubled. ``multi_line`` allows line breaks in
+    read; quotes inside quoted values are doubled, and NULL has no quotes while empty text
+    has. ``multi_line`` allows line breaks in
     them, but then no file is split between tasks. JSON must have every declared field in
     some record.
     """
@@ -119,7 +122,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
                     check_columns(found, schema, f"{label} ({os.path.basename(file)})")
         return conform(raw, schema, label)
     if fmt == "csv":
-        return (spark.read.schema(schema)
+        empty = f"empty-{uuid.uuid4().hex}"  # no value of the table is this
+        wide = StructType([StructField(f.name, DecimalType(38, 18) if isinstance(f.dataType, DecimalType) else f.dataType) for f in schema.fields])
+        read = (spark.read.schema(wide)
                 .option("header", True)
                 .option("enforceSchema", False)
                 .option("mode", "FAILFAST")
@@ -127,7 +132,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
                 .option("multiLine", multi_line)
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
+                .option("emptyValue", empty)
                 .csv(path))
+        return read.select([_csv_value(field, empty).alias(field.name) for field in schema.fields])
     if fmt == "json":
         missing = set(schema.names) - set(spark.read.json(path).columns)
         if missing:
@@ -136,6 +143,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _csv_value(field: StructField, empty: str) -> Column:
+    """A CSV field as declared: empty text in place of its stand-in, and no decimal that had to be rounded."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return F.when(value == empty, "").otherwise(value)
+    if isinstance(field.dataType, DecimalType):
+        fitting = value.try_cast(field.dataType)
+        misfit = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value.cast("string")))
+        return F.when(value.isNull() | (fitting == value), fitting).otherwise(misfit)
+    return value
+
+
 def read_named(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the table ``name`` from ``root`` with its declared schema."""
     return read_table(spark, table_path(root, name, fmt), ALL_TABLES[name], fmt, table=name)
@@ -144,3 +163,14 @@ def read_named(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 def read_tables(spark: SparkSession, root: str, names, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Read several tables from ``root``, checking all schemas before returning any."""
     return {name: read_named(spark, root, name, fmt) for name in names}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headered CSV that ``read_table`` and other tools read back without a change.
+
+    Fields with a comma, quote or line break stand in double quotes, and quotes in them are
+    doubled. NULL is an empty field, empty text a pair of quotes.
+    """
+    (df.write.option("header", True).option("escape", '"').option("emptyValue", '""').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))

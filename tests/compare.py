@@ -14,6 +14,7 @@ from ledgerlens.sources.schemas import ALL_TABLES
 _TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
+    "boolean": "BOOLEAN",
     "double": "DOUBLE",
     "string": "VARCHAR",
     "date": "DATE",
