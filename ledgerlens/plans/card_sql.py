@@ -257,8 +257,3 @@ SELECT merchant_id, count(DISTINCT p.user_id) AS user_count,
        exposed_count / user_count AS exposed_share
 FROM card_payments p LEFT JOIN fraud USING (user_id) WHERE p.user_id IS NOT NULL GROUP BY merchant_id
 """
-
-MERCHANT_DAY_TOTALS_SQL = """
-SELECT CAST(transaction_time AS DATE) AS txn_date, merchant_id, count(*) AS payment_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
-FROM (SELECT DISTINCT * FROM card_payments) GROUP BY ALL
-"""

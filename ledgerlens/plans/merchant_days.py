@@ -12,6 +12,12 @@ SUMMARY_ITEMS = 1024
 
 FRACTIONS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+#: What the daily totals are once every month is applied.
+MERCHANT_DAY_TOTALS_SQL = """
+SELECT CAST(transaction_time AS DATE) AS txn_date, merchant_id, count(*) AS payment_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount
+FROM (SELECT DISTINCT * FROM card_payments) GROUP BY ALL
+"""
+
 
 def _month(version: str) -> str:
     return version.rsplit("-", 1)[1]

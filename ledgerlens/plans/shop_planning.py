@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.lineage import reliable_checkpoint
 from ledgerlens.operators.sequences import with_rows_below
 
 #: Months before the cutoff that the demand forecast looks at.
@@ -29,20 +30,19 @@ def customer_rfm_scores(shoppers: DataFrame, orders: DataFrame, lines: DataFrame
     A score tells which fifth of the customers does strictly worse; equal values share it.
     """
     dated = orders.where("order_date is not null").dropDuplicates(["order_id"]).select("order_id", "customer_id", "order_date")
-    newest = dated.agg(F.max("order_date").alias("_newest"))
+    newest = dated.agg(F.max("order_date")).first()[0]
     spent = _lines(lines).groupBy("order_id").agg(F.sum("_value").alias("_spent"))
     customers = (dated.join(spent, "order_id", "left").groupBy("customer_id")
                  .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("order_count"), F.sum("_spent").alias("spending"))
                  .join(shoppers.select("customer_id"), "customer_id", "left_semi")
-                 .crossJoin(F.broadcast(newest))  # one row
-                 .select("customer_id", (-F.datediff("_newest", "_last")).alias("_fresh"), "order_count",
+                 .select("customer_id", (-F.datediff(F.lit(newest), "_last")).alias("_fresh"), "order_count",
                          F.coalesce("spending", F.lit(0)).cast("decimal(32,2)").alias("spending")))
-    scored = customers
+    scored = customers = reliable_checkpoint(customers)  # each score sorts its values anew
     for value, below in (("_fresh", "recency_score"), ("order_count", "frequency_score"), ("spending", "spending_score")):
         scored = with_rows_below(scored, value, below)
-    total = F.broadcast(customers.agg(F.count(F.lit(1)).alias("_n")))
-    scores = [F.expr(f"cast(1 + 5 * {name} div _n as int)").alias(name) for name in ("recency_score", "frequency_score", "spending_score")]
-    return scored.crossJoin(total).select("customer_id", (-F.col("_fresh")).alias("recency_days"), "order_count", "spending", *scores)
+    total = customers.count()
+    scores = [F.expr(f"cast(1 + 5 * {name} div {max(1, total)} as int)").alias(name) for name in ("recency_score", "frequency_score", "spending_score")]
+    return scored.select("customer_id", (-F.col("_fresh")).alias("recency_days"), "order_count", "spending", *scores)
 
 
 def overpaid_refunds(lines: DataFrame, returns: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def product_demand_forecast(products: DataFrame, orders: DataFrame, lines: DataF
     late = F.col("order_date") >= F.add_months(F.lit(end), -3)
     sold = (lines.where("quantity > 0").dropDuplicates(["order_item_id"]).join(recent, "order_id").groupBy("product_id")
             .agg(F.sum("quantity").alias("_units"), F.sum(F.when(late, F.col("quantity"))).alias("_late")))
-    level = F.broadcast(sold.agg((F.sum("_late") / F.sum("_units") / 3).alias("_level")))  # one row
+    level = sold.agg(F.sum("_late") / F.sum("_units") / 3).first()[0] or 0.0
     months = F.explode(F.array(*(F.add_months(F.lit(end), at) for at in range(3)))).alias("month")
-    return (products.select("product_id", months).join(sold, "product_id", "left").crossJoin(level)
-            .select("product_id", "month", F.coalesce(F.col("_units") * F.col("_level"), F.lit(0.0)).alias("expected_units")))
+    return (products.select("product_id", months).join(sold, "product_id", "left")
+            .select("product_id", "month", F.coalesce(F.col("_units") * F.lit(level), F.lit(0.0)).alias("expected_units")))
