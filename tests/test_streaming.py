@@ -185,3 +185,12 @@ def test_older_message_in_a_later_batch_never_wins(spark):
     assert got == {1: "Success", 2: "Failed"}
     streams.merge_latest(spark, table, newer)
     assert streams.state_table(spark, table).count() == 2
+
+
+def test_hourly_counts_keep_two_versions_of_a_run(spark, data_dir, scratch):
+    source = os.path.join(scratch, "landing")
+    read_named(spark, os.path.join(data_dir, "odd"), "scheme_payments").repartition(5).write.parquet(source)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hourly_versions LOCATION '{scratch}/hourly.db'")
+    streams.hourly_timeout_counts(spark, source, "hourly_versions.counts", f"{scratch}/checkpoint", max_files_per_trigger=1)
+    assert len(versions(spark, table_root(spark, "hourly_versions.counts"))) == 2
+    assert spark.table("hourly_versions.counts").count() > 0
