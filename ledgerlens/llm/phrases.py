@@ -40,6 +40,7 @@ _RELATION = "lang string, phrases array<string>, steps array<int>, codes array<i
 _COUNTS = "lang string, phrase string, n long"
 _SLICE_BYTES = 4 << 20  # of text whose occurrences make one stored row
 _FILTER_BITS = 26
+_KEY_BITS, _RANGE_BITS = 28, 20  # of the keys that phrases are first counted by, and of those counted together
 _SALTS = 64
 _PIECE_END = "."  # every mark that ends a piece becomes this one, so no word can equal it
 
@@ -79,22 +80,75 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _occurrences(lang.as_py(), words.dictionary, place, code[place])
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, phrases, _, code in _relations(batches):
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(phrase, 42) for phrase in phrases.to_pylist()), "u8", len(phrases))
+
+
+def _passing(phrases: pa.Array, bits: np.ndarray) -> np.ndarray:
+    """Whether the filter lets each phrase through."""
+    bit = _hashes(phrases) & np.uint64((1 << _FILTER_BITS) - 1)
+    return bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
+
+
+def _counts(likely: np.ndarray | None = None) -> Callable:
+    """Counts the phrases of each row, or those that the filter ``likely`` lets through."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, phrases, _, code in _relations(batches):
+            n = np.bincount(code, minlength=len(phrases))
+            if likely is not None:
+                n *= _passing(phrases, likely)
+            used = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(used), pa.string()), phrases.take(pa.array(used)), pa.array(n[used])], ["lang", "phrase", "n"])
+
+    return run
+
+
+def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts by short keys, sorted and cut into ranges; steps between keys take a byte or two each."""
+    for _, phrases, _, code in _relations(batches):
         n = np.bincount(code, minlength=len(phrases))
-        used = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(used), pa.string()), phrases.take(pa.array(used)), pa.array(n[used])], ["lang", "phrase", "n"])
+        keys = _hashes(phrases) & np.uint64((1 << _KEY_BITS) - 1)
+        order = np.argsort(keys)
+        order = order[n[order] > 0]
+        keys, n = keys[order].astype("i8"), n[order]
+        part = keys >> _RANGE_BITS
+        ends = np.searchsorted(part, np.arange((1 << _KEY_BITS - _RANGE_BITS) + 1))
+        used = np.flatnonzero(np.diff(ends))
+        steps = [np.diff(keys[a:b], prepend=at << _RANGE_BITS).astype("<u4").view("u1").reshape(-1, 4).T.tobytes() for at, a, b in zip(used, ends[used], ends[used + 1])]
+        counts = [n[a:b].astype("<u4").view("u1").reshape(-1, 4).T.tobytes() for a, b in zip(ends[used], ends[used + 1])]
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype("i4")), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())], ["part", "steps", "counts"])
+
+
+def _frequent_keys(least_count: int) -> Callable:
+    """Adds up the counts of each range, whose rows are adjacent, in an array of fixed size."""
+    def numbers(planes: bytes) -> np.ndarray:
+        return np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<u4").ravel().astype("i8")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, np.zeros(1 << _RANGE_BITS, "i8")
+
+        def found() -> pa.RecordBatch:
+            keys = np.flatnonzero(total >= least_count) + ((part or 0) << _RANGE_BITS)
+            return pa.RecordBatch.from_arrays([pa.array(keys.astype("i8"))], ["hash"])
+
+        for batch in batches:
+            for row in range(batch.num_rows):
+                if part != batch["part"][row].as_py():
+                    yield found()
+                    part = batch["part"][row].as_py()
+                    total[:] = 0
+                np.add.at(total, np.cumsum(numbers(batch["steps"][row].as_py())), numbers(batch["counts"][row].as_py()))
+        yield found()
+
+    return run
 
 
 def _extended(frequent: np.ndarray) -> Callable:
     """Makes the relation of phrases one word longer from those that the filter ``frequent`` lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, phrases, place, code in _relations(batches):
-            hashes = np.fromiter((xxhash.xxh64_intdigest(phrase, 42) for phrase in phrases.to_pylist()), "u8", len(phrases))
-            bit = hashes & np.uint64((1 << _FILTER_BITS) - 1)
-            known = frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
-            kept = known[code]
+            kept = _passing(phrases, frequent)[code]
             place, code = place[kept], code[kept].astype("i8")
             left = np.flatnonzero(np.diff(place) == 1)  # both sides are sorted by place, and pieces lie apart
             pairs, joined = np.unique(code[left] * len(phrases) + code[left + 1], return_inverse=True)
@@ -106,13 +160,13 @@ def _extended(frequent: np.ndarray) -> Callable:
     return run
 
 
-def _filter(phrases: DataFrame) -> np.ndarray:
+def _filter(hashes: DataFrame) -> np.ndarray:
     """A bit for the hash of every phrase; its size doesn't depend on their number.
 
     Phrases let through by chance cost time only: they are counted again at the next length.
     """
-    bit = F.xxhash64("phrase").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-    found = (phrases.select(F.shiftright(bit, 6).alias("at"), F.expr("1L").alias("one"), bit.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+    bit = F.col("hash").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    found = (hashes.select(F.shiftright(bit, 6).alias("at"), F.expr("1L").alias("one"), bit.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
              .groupBy("at").agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits")).toArrow())
     bits = np.zeros(1 << _FILTER_BITS - 6, "u8")
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view("u8")
@@ -131,13 +185,17 @@ def frequent_phrases(documents: DataFrame, least_count: int = LEAST_COUNT, most_
     relation = stored(rows.mapInArrow(_single_words, _RELATION), "words")
     found = []
     for words in range(1, most_words + 1):
-        counts = relation.mapInArrow(_counts, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        likely = None
+        if words > 1:  # most longer phrases are rare: count short keys first, and texts only where a key is frequent
+            keys = relation.mapInArrow(_key_counts, "part int, steps binary, counts binary").repartition("part").sortWithinPartitions("part")
+            likely = _filter(keys.mapInArrow(_frequent_keys(least_count), "hash long"))
+        counts = relation.mapInArrow(_counts(likely), _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         if words == 1:
             counts = stored(counts, "word-counts")
             totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         found.append(stored(counts.where(F.col("n") >= least_count).select("lang", F.lit(words).alias("words"), "phrase", "n"), "phrases"))
         if words < most_words:
-            relation = stored(relation.mapInArrow(_extended(_filter(found[-1])), _RELATION), "occurrences")
+            relation = stored(relation.mapInArrow(_extended(_filter(found[-1].select(F.xxhash64("phrase").alias("hash")))), _RELATION), "occurrences")
     return reduce(DataFrame.union, found), totals
 
 
