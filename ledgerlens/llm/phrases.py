@@ -182,7 +182,7 @@ def frequent_phrases(documents: DataFrame, least_count: int = LEAST_COUNT, most_
     spaces and tabs. Null texts have no words; texts without a language count as ``und``.
     """
     rows = documents.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    relation = stored(rows.mapInArrow(_single_words, _RELATION), "words")
+    relation = stored(rows.mapInArrow(_single_words, _RELATION), "words", large_rows=True)
     found = []
     for words in range(1, most_words + 1):
         likely = None
@@ -195,7 +195,7 @@ def frequent_phrases(documents: DataFrame, least_count: int = LEAST_COUNT, most_
             totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         found.append(stored(counts.where(F.col("n") >= least_count).select("lang", F.lit(words).alias("words"), "phrase", "n"), "phrases"))
         if words < most_words:
-            relation = stored(relation.mapInArrow(_extended(_filter(found[-1].select(F.xxhash64("phrase").alias("hash")))), _RELATION), "occurrences")
+            relation = stored(relation.mapInArrow(_extended(_filter(found[-1].select(F.xxhash64("phrase").alias("hash")))), _RELATION), "occurrences", large_rows=True)
     return reduce(DataFrame.union, found), totals
 
 

@@ -19,6 +19,9 @@ from ledgerlens.operators.lineage import checkpoint_dir
 #: several times that in each task, outside the memory it manages.
 BATCH_BYTES = "8m"
 
+#: Parquet options for tables with megabytes in a row.
+LARGE_ROWS = {"parquet.block.row.count.limit": 4}
+
 
 def small_batches(spark: SparkSession) -> None:
     """Keep batches for Python workers small, unless the session has a limit of its own."""
@@ -38,11 +41,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and return the table reading it."""
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the table reading it.
+
+    Spark reads thousands of rows at a time, but never more than a row group. If rows hold
+    megabytes each, ``large_rows`` keeps these groups small, so that a task's memory doesn't
+    grow with its file.
+    """
     spark = df.sparkSession
     path = f"{new_folder(spark, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
