@@ -35,33 +35,46 @@ MOST_WORDS = 5
 #: Language of texts that have none.
 UNDETERMINED = "und"
 
-#: Places are steps from the row before (mostly 1), which compress well.
-_RELATION = "lang string, phrases array<string>, steps array<int>, codes array<int>"
+#: A row's distinct words; by place in the phrase, which of them each phrase has; and the occurrences'
+#: places, as steps from the one before (mostly 1), and phrases. Numbers are stored by ``_packed``.
+_RELATION = "lang string, words array<string>, members array<binary>, steps binary, codes binary"
 _COUNTS = "lang string, phrase string, n long"
 _SLICE_BYTES = 4 << 20  # of text whose occurrences make one stored row
 _FILTER_BITS = 26
 _KEY_BITS, _RANGE_BITS = 28, 20  # of the keys that phrases are first counted by, and of those counted together
 _SALTS = 64
+_MULTIPLIER = 0x9E3779B97F4A7C15  # odd, with evenly mixed bits
 _PIECE_END = "."  # every mark that ends a piece becomes this one, so no word can equal it
 
 
-def _occurrences(lang: str, phrases: pa.Array, place: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 with all their lowest bytes first, then the next ones, which compresses well."""
+    return numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(4, -1).T.copy().view("<u4").ravel().astype("i8")
+
+
+def _occurrences(lang: str, words: pa.Array, members: np.ndarray, place: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
     """One stored row of the relation."""
-    def single(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    def single(value, kind: pa.DataType) -> pa.Array:
+        return pa.array([value], kind)
 
-    steps = np.diff(place, prepend=0).astype("i4")
+    texts = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string()))
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang], pa.string()), single(phrases.cast(pa.string())), single(pa.array(steps)), single(pa.array(code.astype("i4")))],
-        ["lang", "phrases", "steps", "codes"])
+        [single(lang, pa.string()), texts, single([_packed(member) for member in members], pa.list_(pa.binary())),
+         single(_packed(np.diff(place, prepend=0)), pa.binary()), single(_packed(code), pa.binary())],
+        ["lang", "words", "members", "steps", "codes"])
 
 
-def _relations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
-    """Language, phrases, and the occurrences' places and codes, of every stored row."""
+def _relations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Language, words, each phrase's members, and the occurrences' places and codes, of every stored row."""
     for batch in batches:
         for row in range(batch.num_rows):
-            steps, codes = (batch[name][row].values.to_numpy() for name in ("steps", "codes"))
-            yield batch["lang"][row].as_py(), batch["phrases"][row].values, np.cumsum(steps, dtype="i8"), codes
+            steps, codes = (_unpacked(batch[name][row].as_py()) for name in ("steps", "codes"))
+            members = np.stack([_unpacked(member) for member in batch["members"][row].as_py()])
+            yield batch["lang"][row].as_py(), batch["words"][row].values, members, np.cumsum(steps), codes
 
 
 def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,54 +90,65 @@ def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 code = words.indices.to_numpy()
                 code = code[~pc.equal(words.dictionary, "").to_numpy(zero_copy_only=False)[code]]
                 place = np.flatnonzero(~pc.equal(words.dictionary, _PIECE_END).to_numpy(zero_copy_only=False)[code])
-                yield _occurrences(lang.as_py(), words.dictionary, place, code[place])
+                yield _occurrences(lang.as_py(), words.dictionary, np.arange(len(words.dictionary))[None], place, code[place])
 
 
-def _hashes(phrases: pa.Array) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(phrase, 42) for phrase in phrases.to_pylist()), "u8", len(phrases))
+def _hashes(words: pa.Array, members: np.ndarray) -> np.ndarray:
+    """A hash of every phrase, from those of its words."""
+    known = np.fromiter((xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()), "u8", len(words))
+    total = known[members[0]]
+    for member in members[1:]:
+        total = (total ^ total >> np.uint64(32)) * np.uint64(_MULTIPLIER) + known[member]
+    return total ^ total >> np.uint64(32)
 
 
-def _passing(phrases: pa.Array, bits: np.ndarray) -> np.ndarray:
+def _text_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same hashes from the texts of phrases with equal numbers of words."""
+    for batch in batches:
+        if batch.num_rows:
+            words = pc.split_pattern(batch["phrase"], " ").flatten().dictionary_encode()
+            members = words.indices.to_numpy().reshape(batch.num_rows, -1).T
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words.dictionary, members).view("i8"))], ["hash"])
+
+
+def _passing(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether the filter lets each phrase through."""
-    bit = _hashes(phrases) & np.uint64((1 << _FILTER_BITS) - 1)
+    bit = hashes & np.uint64((1 << _FILTER_BITS) - 1)
     return bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
 
 
 def _counts(likely: np.ndarray | None = None) -> Callable:
     """Counts the phrases of each row, or those that the filter ``likely`` lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, phrases, _, code in _relations(batches):
-            n = np.bincount(code, minlength=len(phrases))
+        for lang, words, members, _, code in _relations(batches):
+            n = np.bincount(code, minlength=members.shape[1])
             if likely is not None:
-                n *= _passing(phrases, likely)
+                n *= _passing(_hashes(words, members), likely)
             used = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(used), pa.string()), phrases.take(pa.array(used)), pa.array(n[used])], ["lang", "phrase", "n"])
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(member[used])) for member in members), " ")
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), phrases, pa.array(n[used])], ["lang", "phrase", "n"])
 
     return run
 
 
 def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by short keys, sorted and cut into ranges; steps between keys take a byte or two each."""
-    for _, phrases, _, code in _relations(batches):
-        n = np.bincount(code, minlength=len(phrases))
-        keys = _hashes(phrases) & np.uint64((1 << _KEY_BITS) - 1)
+    for _, words, members, _, code in _relations(batches):
+        n = np.bincount(code, minlength=members.shape[1])
+        keys = _hashes(words, members) & np.uint64((1 << _KEY_BITS) - 1)
         order = np.argsort(keys)
         order = order[n[order] > 0]
         keys, n = keys[order].astype("i8"), n[order]
         part = keys >> _RANGE_BITS
         ends = np.searchsorted(part, np.arange((1 << _KEY_BITS - _RANGE_BITS) + 1))
         used = np.flatnonzero(np.diff(ends))
-        steps = [np.diff(keys[a:b], prepend=at << _RANGE_BITS).astype("<u4").view("u1").reshape(-1, 4).T.tobytes() for at, a, b in zip(used, ends[used], ends[used + 1])]
-        counts = [n[a:b].astype("<u4").view("u1").reshape(-1, 4).T.tobytes() for a, b in zip(ends[used], ends[used + 1])]
+        steps = [_packed(np.diff(keys[a:b], prepend=at << _RANGE_BITS)) for at, a, b in zip(used, ends[used], ends[used + 1])]
+        counts = [_packed(n[a:b]) for a, b in zip(ends[used], ends[used + 1])]
         yield pa.RecordBatch.from_arrays([pa.array(used.astype("i4")), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())], ["part", "steps", "counts"])
 
 
 def _frequent_keys(least_count: int) -> Callable:
     """Adds up the counts of each range, whose rows are adjacent, in an array of fixed size."""
-    def numbers(planes: bytes) -> np.ndarray:
-        return np.frombuffer(planes, "u1").reshape(4, -1).T.copy().view("<u4").ravel().astype("i8")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, total = None, np.zeros(1 << _RANGE_BITS, "i8")
 
@@ -138,7 +162,7 @@ def _frequent_keys(least_count: int) -> Callable:
                     yield found()
                     part = batch["part"][row].as_py()
                     total[:] = 0
-                np.add.at(total, np.cumsum(numbers(batch["steps"][row].as_py())), numbers(batch["counts"][row].as_py()))
+                np.add.at(total, np.cumsum(_unpacked(batch["steps"][row].as_py())), _unpacked(batch["counts"][row].as_py()))
         yield found()
 
     return run
@@ -147,15 +171,15 @@ def _frequent_keys(least_count: int) -> Callable:
 def _extended(frequent: np.ndarray) -> Callable:
     """Makes the relation of phrases one word longer from those that the filter ``frequent`` lets through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, phrases, place, code in _relations(batches):
-            kept = _passing(phrases, frequent)[code]
-            place, code = place[kept], code[kept].astype("i8")
+        for lang, words, members, place, code in _relations(batches):
+            kept = _passing(_hashes(words, members), frequent)[code]
+            place, code = place[kept], code[kept]
             left = np.flatnonzero(np.diff(place) == 1)  # both sides are sorted by place, and pieces lie apart
-            pairs, joined = np.unique(code[left] * len(phrases) + code[left + 1], return_inverse=True)
-            last = pc.replace_substring_regex(phrases, r"(?s)^.* ", "")
-            longer = pc.binary_join_element_wise(
-                phrases.take(pa.array(pairs // max(1, len(phrases)))), last.take(pa.array(pairs % max(1, len(phrases)))), " ")
-            yield _occurrences(lang, longer, place[left], joined)
+            pairs, joined = np.unique(code[left] * members.shape[1] + code[left + 1], return_inverse=True)
+            if len(pairs):
+                first, second = np.divmod(pairs, members.shape[1])
+                used, longer = np.unique(np.vstack([members[:, first], members[-1:, second]]), return_inverse=True)
+                yield _occurrences(lang, words.take(pa.array(used)), longer.reshape(-1, len(pairs)), place[left], joined)
 
     return run
 
@@ -195,7 +219,7 @@ def frequent_phrases(documents: DataFrame, least_count: int = LEAST_COUNT, most_
             totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         found.append(stored(counts.where(F.col("n") >= least_count).select("lang", F.lit(words).alias("words"), "phrase", "n"), "phrases"))
         if words < most_words:
-            relation = stored(relation.mapInArrow(_extended(_filter(found[-1].select(F.xxhash64("phrase").alias("hash")))), _RELATION), "occurrences", large_rows=True)
+            relation = stored(relation.mapInArrow(_extended(_filter(found[-1].select("phrase").mapInArrow(_text_hashes, "hash long"))), _RELATION), "occurrences", large_rows=True)
     return reduce(DataFrame.union, found), totals
 
 
