@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import chat
@@ -37,3 +39,30 @@ def test_best_branches_of_a_tree(spark):
         paths.setdefault(row["branch"], []).append(int(row["text"]))
     assert list(paths.values()) == [[7], [1, 3, 5], [1, 2, 4, 6]]
     assert chat.format_paths(chat.best_paths(table.where("false"))).count() == 0
+
+
+def test_best_branches_equal_walking_every_path(spark):
+    draw = random.Random(5)
+    rows = []
+    for tree in range(12):
+        for message in range(1, 40):
+            parent = draw.choice([None, *range(max(1, message - 6), message)]) if message > 1 else None
+            rows.append((tree, message, parent, "user", str(message), float(draw.randint(-2, 2))))
+    parents = {(tree, message): (parent, score) for tree, message, parent, _, _, score in rows}
+    expected = {}
+    for tree in range(12):
+        answered = {parent for (other, _), (parent, _) in parents.items() if other == tree}
+        paths = []
+        for leaf in set(range(1, 40)) - answered:
+            path, total, at = [], 0.0, leaf
+            while at is not None:
+                path.insert(0, at)
+                at, score = parents[tree, at]
+                total += score
+            paths.append((-total, leaf, path))
+        expected |= {(tree, branch): path for branch, (_, _, path) in enumerate(sorted(paths)[:3], 1)}
+    table = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    found = {}
+    for row in chat.best_paths(table.repartition(5), branches=3).orderBy(F.desc("step")).collect():
+        found.setdefault((row["tree_id"], row["branch"]), []).append(int(row["text"]))
+    assert found == expected
