@@ -148,7 +148,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, factor: float =
 
     # Stored, so that a lost task searches a shard again without building it again.
     index_rows = stored(_packed(rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))), "shard", index,
-                                "shard long, ids binary, vectors binary, inner binary, outer binary"), "trees")
+                                "shard long, ids binary, vectors binary, inner binary, outer binary"), "trees", large_rows=True)
     question_rows = _packed(
         asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "block",
         lambda ids, points: {"query_ids": ids.tobytes(), "queries": points.tobytes()}, "block long, query_ids binary, queries binary")
