@@ -57,8 +57,6 @@ class WordEncoder:
 
     def _learn(self, words: pa.Array) -> None:
         """Run the tokenizer on words not met before and remember their ids."""
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words, self.codes = self.words.slice(0, 0), self.codes.slice(0, 0)
         found = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         ids = pa.array([code.ids for code in found], pa.large_list(pa.uint32()))
         ends = pa.py_buffer(ids.offsets.to_numpy() * 4)
@@ -67,13 +65,15 @@ class WordEncoder:
         self.codes = pa.concat_arrays([self.codes, codes])
 
     def _coded(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Remembered words are looked up once, as that takes longer the more there are."""
         at = pc.index_in(words, value_set=self.words)
         if at.null_count:
-            known = len(self.words)
-            self._learn(words.filter(at.is_null()))
-            if len(self.words) < known:  # started afresh
-                return self._coded(words)
-            at = pc.index_in(words, value_set=self.words)
+            if len(self.words) + at.null_count > REMEMBERED_WORDS:  # start afresh
+                self.words, self.codes = self.words.slice(0, 0), self.codes.slice(0, 0)
+                at = pa.nulls(len(words), pa.int32())
+            fresh, known = at.is_null(), len(self.words)
+            self._learn(words.filter(fresh))
+            at = pc.replace_with_mask(at, fresh, pa.array(np.arange(known, len(self.words), dtype="i4")))
         return self.codes.take(at)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
