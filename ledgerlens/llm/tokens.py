@@ -65,16 +65,19 @@ class WordEncoder:
         self.codes = pa.concat_arrays([self.codes, codes])
 
     def _coded(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. Remembered words are looked up once, as that takes longer the more there are."""
-        at = pc.index_in(words, value_set=self.words)
-        if at.null_count:
-            if len(self.words) + at.null_count > REMEMBERED_WORDS:  # start afresh
+        """The ids of distinct words. Remembered words are looked up among these, as a table of the fewer is faster."""
+        place = pc.index_in(self.words, value_set=words)
+        at = np.full(len(words), -1, "i4")
+        at[place.drop_null().to_numpy()] = np.flatnonzero(place.is_valid().to_numpy(zero_copy_only=False))
+        fresh = at < 0
+        if fresh.any():
+            if len(self.words) + fresh.sum() > REMEMBERED_WORDS:  # start afresh
                 self.words, self.codes = self.words.slice(0, 0), self.codes.slice(0, 0)
-                at = pa.nulls(len(words), pa.int32())
-            fresh, known = at.is_null(), len(self.words)
-            self._learn(words.filter(fresh))
-            at = pc.replace_with_mask(at, fresh, pa.array(np.arange(known, len(self.words), dtype="i4")))
-        return self.codes.take(at)
+                fresh[:] = True
+            known = len(self.words)
+            self._learn(words.filter(pa.array(fresh)))
+            at[fresh] = np.arange(known, len(self.words))
+        return self.codes.take(pa.array(at))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids as unsigned 32-bit integers; none for a null text."""
