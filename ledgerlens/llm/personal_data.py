@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
+from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Documents that the trees and thresholds are learned from, about.
-SAMPLE_DOCUMENTS = 20_000
-
-#: Strict matches of one text that the trees learn from; of more, as many evenly spread ones.
-MOST_TAUGHT = 500
+#: Different examples that a task counts before it hands them on.
+COUNTED_EXAMPLES = 20_000
 
 #: Least share of true finds among a kind's accepted spans in the held-out examples.
 LEAST_PRECISION = 0.98
@@ -238,33 +237,43 @@ def _something_else(kind: str, match: str) -> list[str]:
     return [f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}-{year + 4}", f"order {digits[-8:]}", f"a{digits[-10:]}f"]
 
 
-def _labelled(text: str) -> list[tuple[list[float], float]]:
+def _labelled(text: str) -> Iterator[tuple[list[float], float]]:
     """Features and labels of all spans in a text, or made from it, that are known to be personal data or not."""
     strict = strict_spans(text)
     taken = _Taken(strict)
-    other = [span for span in proposals(text) if taken.free(*span[1:]) and is_something_else(text, *span)]
-    strict, other = (spans[::1 + len(spans) // MOST_TAUGHT] for spans in (strict, other))
-    rows = [(features(text, *span), 1.0) for span in strict]
-    rows += [(features(text, *span), 0.0) for span in other]
+    yield from ((features(text, *span), 1.0) for span in strict)
+    yield from ((features(text, *span), 0.0) for span in proposals(text) if taken.free(*span[1:]) and is_something_else(text, *span))
     for kind, start, end in strict:
         before, after = text[max(0, start - _AROUND):start], text[end:end + _AROUND]
         for form in looser_forms(kind, text[start:end]):
             whole = (kind, len(before), len(before) + len(form))
             # Parts of the match are no finds, as masking them would leave the rest; nor are other kinds.
-            rows += [(features(before + form + after, *span), float(span == whole)) for span in proposals(before + form + after)
-                     if whole[1] <= span[1] and span[2] <= whole[2]]
+            for span in proposals(before + form + after):
+                if whole[1] <= span[1] and span[2] <= whole[2]:
+                    yield features(before + form + after, *span), float(span == whole)
         for form in _something_else(kind, text[start:end]):
             other = before + form + after
-            rows += [(features(other, *span), 0.0) for span in proposals(other)
-                     if len(before) <= span[1] and span[2] <= len(before) + len(form) and is_something_else(other, *span)]
-    return rows
+            for span in proposals(other):
+                if len(before) <= span[1] and span[2] <= len(before) + len(form) and is_something_else(other, *span):
+                    yield features(other, *span), 0.0
 
 
 def _examples(batches):
+    """Different examples of all texts, each with how often it occurs; one may come several times."""
+    def batch_of(counts):
+        values, labels = zip(*counts) if counts else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(values, pa.list_(pa.float64())), pa.array(labels, pa.float64()),
+                                           pa.array(counts.values(), pa.float64())], ["values", "label", "n"])
+
+    counts = Counter()
     for batch in batches:
-        rows = [row for text in batch["text"] for row in _labelled(text.as_py())]
-        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], pa.list_(pa.float64())), pa.array([y for _, y in rows], pa.float64())],
-                                         ["values", "label"])
+        for text in batch["text"]:
+            for values, label in _labelled(text.as_py()):
+                counts[tuple(values), label] += 1
+                if len(counts) >= COUNTED_EXAMPLES:
+                    yield batch_of(counts)
+                    counts.clear()
+    yield batch_of(counts)
 
 
 def _exported(node) -> Tree:
@@ -281,29 +290,28 @@ def _exported(node) -> Tree:
     return tree
 
 
-def learn(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Detector:
-    """Learn to judge proposals from about ``sample_documents`` whole texts.
+def learn(documents: DataFrame) -> Detector:
+    """Learn to judge proposals from all texts of ``documents``.
 
-    The texts are chosen by a hash. Four fifths of the examples train the trees; on the
-    rest, each kind gets the least threshold from 0.5 on at which ``LEAST_PRECISION`` of the
-    accepted are personal data. Of a kind without a strict match in the sample no proposal
-    is accepted.
+    Equal examples are learned from as one that weighs as much as all of them. Four fifths of
+    the different examples train the trees; on the rest, each kind gets the least threshold
+    from 0.5 on at which ``LEAST_PRECISION`` of the accepted are personal data. Of a kind
+    without a strict match in any text no proposal is accepted.
     """
-    share = sample_documents / max(1, documents.count())
-    place = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", F.substring("text", 1, 100)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = (documents.where("text is not null").where(place < F.lit(share)).select("text")
-            .mapInArrow(_examples, "values array<double>, label double")
+    rows = (documents.where("text is not null").select("text")
+            .mapInArrow(_examples, "values array<double>, label double, n double")
+            .groupBy("values", "label").agg(F.sum("n").alias("n")).sortWithinPartitions("values", "label")
             .withColumn("held_out", F.pmod(F.xxhash64("values"), F.lit(5)) == 0)).cache()
     try:
-        train = rows.where("not held_out").select(array_to_vector("values").alias("features"), "label")
+        train = rows.where("not held_out").select(array_to_vector("values").alias("features"), "label", "n")
         if train.select("label").distinct().count() < 2:
             return Detector([], {})
-        model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(train)
+        model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, weightCol="n").fit(train)
         trees = [(weight, _exported(tree._java_obj.rootNode())) for weight, tree in zip(model.treeWeights, model.trees)]
 
         score = F.udf(lambda values: round(_score(trees, values), 3), "double")
-        binned = (rows.where("held_out").select(F.col("values")[0].cast("int").alias("kind"), score("values").alias("score"), "label")
-                  .groupBy("kind", "score").agg(F.sum("label").alias("hits"), F.count(F.lit(1)).alias("n")).collect())  # at most 1001 a kind
+        binned = (rows.where("held_out").select(F.col("values")[0].cast("int").alias("kind"), score("values").alias("score"), "label", "n")
+                  .groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n")).collect())  # at most 1001 a kind
     finally:
         rows.unpersist()
     thresholds = {}

@@ -1,7 +1,10 @@
 import re
+from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import personal_data
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -74,3 +77,28 @@ def test_a_number_beside_another_is_proposed_whole():
     text = "call +1 (826) 555-4081 190.12.3.4 now"  # made up
     found = {(kind, text[start:end]) for kind, start, end in personal_data.proposals(text)}
     assert {("phone", "+1 (826) 555-4081"), ("ip", "190.12.3.4")} <= found
+
+
+def test_every_match_of_every_text_is_learned_from(spark, monkeypatch):
+    # All personal data here is made up for the test.
+    monkeypatch.setattr(personal_data, "COUNTED_EXAMPLES", 50)
+    texts = ["  ".join(f"10.0.{n % 250}.{n // 250}" for n in range(1200)), *["mail me@example.com"] * 3, "nothing"]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    counts = Counter()
+    for found in personal_data._examples([batch]):
+        assert found.num_rows <= 50
+        for row in found.to_pylist():
+            counts[personal_data.KINDS[int(row["values"][0])], tuple(row["values"]), row["label"]] += row["n"]
+    expected = Counter((personal_data.KINDS[int(values[0])], tuple(values), label) for text in texts for values, label in personal_data._labelled(text))
+    assert counts == expected
+    strict = Counter(("ip", tuple(personal_data.features(texts[0], *span)), 1.0) for span in personal_data.strict_spans(texts[0]))
+    assert strict.total() == 1200 and all(counts[key] >= n for key, n in strict.items())
+
+
+def test_a_form_in_few_of_many_texts_is_learned(spark):
+    # All personal data here is made up for the test.
+    numbers = spark.range(60_000, numPartitions=8)
+    mail = F.when(F.col("id") % 1500 == 7, F.format_string(" write to jo%s@mail.example.com today", "id")).otherwise(" nothing here")
+    table = numbers.select(F.col("id").alias("doc_id"), F.concat(F.lit("some words"), mail).alias("text"))
+    seen = table.where("text like '%@%'")
+    assert personal_data.learn(table) == personal_data.learn(seen)
