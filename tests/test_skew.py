@@ -25,6 +25,13 @@ CARD_REPORTS = ["merchant_fraud_counts", "fraud_rate", "fraud_value_by_category"
 SHOP_REPORTS = ["product_revenue", "top_product_per_category", "product_return_rate", "monthly_revenue",
                 "customer_spending", "top_customer_per_city", "average_order_value", "top_percent_customers"]
 
+# Reports that the library has no SQL for.
+MORE_SQL = {"monthly_retention": """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', transaction_time) AS m FROM card_payments WHERE user_id IS NOT NULL)
+SELECT count(*) AS retained_users, CAST(month(a.m) AS INTEGER) AS month, CAST(year(a.m) AS INTEGER) AS year
+FROM active a JOIN active b ON a.user_id = b.user_id AND b.m = a.m + INTERVAL 1 MONTH GROUP BY a.m
+"""}
+
 
 @pytest.fixture(scope="module")
 def skewed_root(spark, data_dir, tmp_path_factory):
@@ -54,7 +61,7 @@ def skewed_root(spark, data_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", CARD_REPORTS + SHOP_REPORTS)
 def test_skewed_report_matches_sql(spark, skewed_root, name):
     module = card_sql if name in CARD_REPORTS else commerce_sql
-    sql = getattr(module, f"{name.upper()}_SQL")
+    sql = MORE_SQL[name] if name in MORE_SQL else getattr(module, f"{name.upper()}_SQL")
     got = getattr(folder_reports, name)(spark, skewed_root).collect()
     _, _, want = duckdb_answer(skewed_root, sql)
     assert normalized(got) == normalized(want)
