@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.versions import table_root, versions
 from ledgerlens.sources.loader import read_named
+from ledgerlens.sources.schemas import CARD_CHARGEBACKS, CARD_PAYMENTS
 from ledgerlens.streaming import jobs as streams
 from tests.compare import normalized
 
@@ -194,3 +195,42 @@ def test_hourly_counts_keep_two_versions_of_a_run(spark, data_dir, scratch):
     streams.hourly_timeout_counts(spark, source, "hourly_versions.counts", f"{scratch}/checkpoint", max_files_per_trigger=1)
     assert len(versions(spark, table_root(spark, "hourly_versions.counts"))) == 2
     assert spark.table("hourly_versions.counts").count() > 0
+
+
+def _arrive(spark, scratch, payments=(), chargebacks=()):
+    """Let rows arrive, (id, day made) and (id, day disputed), and match them; return the query and all matches so far."""
+    at = {kind: os.path.join(scratch, kind) for kind in ("payments", "chargebacks", "matches", "checkpoint")}
+    made = spark.createDataFrame([(i, 1, 2, dt.datetime.fromisoformat(day), Decimal(5), "approved", dt.datetime.fromisoformat(day))
+                                  for i, day in payments], CARD_PAYMENTS)
+    disputed = spark.createDataFrame([(i, Decimal(5), dt.date.fromisoformat(day)) for i, day in chargebacks], CARD_CHARGEBACKS)
+    made.write.mode("append").parquet(at["payments"])
+    disputed.write.mode("append").parquet(at["chargebacks"])
+    query = streams.match_chargebacks(spark, *at.values(), batches_per_base=2)
+    found = streams.chargeback_matches(spark, at["matches"]).select("transaction_id", "days_to_chargeback")
+    return query, sorted(map(tuple, found.collect()))
+
+
+def test_chargebacks_match_once_in_any_order_of_arrival(spark, scratch):
+    query, found = _arrive(spark, scratch, [(1, "2024-01-01"), (1, "2024-01-01"), (2, "2024-01-02"), (3, "2024-01-03")],
+                           [(1, "2024-01-05"), (1, "2024-01-05"), (4, "2024-01-09")])
+    assert found == [(1, 4), (1, 4)]
+    assert not query.lastProgress["stateOperators"]  # waiting payments cost no work in the state store
+    # A copy of a matched payment, and the payment of a chargeback that came first.
+    assert _arrive(spark, scratch, [(1, "2024-01-01"), (4, "2024-01-04")])[1] == [(1, 4), (1, 4), (4, 5)]
+    found = [(1, 4), (1, 4), (2, 120), (4, 5)]
+    assert _arrive(spark, scratch, [(5, "2024-05-01")], [(2, "2024-05-01"), (3, "2024-05-03")])[1] == found
+    # A run that ends before it notes its last batch as done repeats the batch.
+    commits = os.path.join(scratch, "checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert _arrive(spark, scratch, [(6, "2024-05-04")], [(5, "2024-05-04")])[1] == [*found, (5, 3)]
+
+
+def test_payments_and_chargebacks_too_old_to_match_are_forgotten(spark, scratch):
+    for month in range(1, 10):
+        _arrive(spark, scratch, [(month, f"2024-{month:02d}-01")], [(month + 100, f"2024-{month:02d}-01")])
+    waiting = os.path.join(scratch, "checkpoint", "waiting")
+    newest = [path for path in versions(spark, waiting) if path.endswith("base")][-1]
+    assert sorted(row[0] for row in spark.read.parquet(newest).select("transaction_id").collect()) == [6, 7, 8, 9, 109]
