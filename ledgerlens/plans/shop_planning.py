Sales cube: count orders and customers by sums, not by copied ids

Symptom: shop_sales_cube_job spills while it builds the subtotals: 55 MB for 0.02 GB of input.
Evidence: Two distinct counts over eight breakdowns made 13.5 million rows of order and customer ids from 1.3 million; the stage that makes them wrote 279 of the 407 MB shuffled and did all the spilling.
Fix: Mark one row of each order and customer for every group they are in, before the rows are repeated for the breakdowns, and add the marks up; only totals per group are held and shuffled after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1864 -> 700 s, shuffle 2.88 -> 1.68 GB, spill 1.14 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 104 -> 13 s, peak JVM execution memory of a task 1289 -> 570 MB; at 6 GB of input CPU 9730 -> 2261 s, shuffle 18.98 -> 10.12 GB, spill 7.95 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 190 -> 25 s, peak JVM execution memory of a task 1711 -> 1275 MB; with hot keys, at 1 GB of input CPU 1768 -> 601 s, shuffle 2.42 -> 1.38 GB, spill 1.15 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 86 -> 9 s, peak JVM execution memory of a task 1155 -> 503 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
@@ -54,23 +54,50 @@ def overpaid_refunds(lines: DataFrame, returns: DataFrame) -> DataFrame:
                     (F.col("refunded_amount") - F.col("paid_amount")).cast("decimal(24,2)").alias("excess_amount")))
 
 
+def _first_of(member: str, order: str) -> Column:
+    """True in the first row of each ``member`` by ``order``, and false in its others."""
+    return F.row_number().over(Window.partitionBy(member).orderBy(order)) == 1
+
+
+def _first_with(member: str, value: str) -> Column:
+    """True in one row for each ``value`` that a ``member`` has, and false in its other rows with it."""
+    rows = Window.partitionBy(member).orderBy(value)
+    return F.row_number().over(rows) == F.rank().over(rows)
+
+
 def shop_sales_cube(lines: DataFrame, orders: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, orders and customers for every choice of month, city and category, subtotals included.
 
     ``by_month``, ``by_city`` and ``by_category`` tell which columns a row is broken down by. Lines
     whose month, city or category is unknown form a group of their own.
+
+    Of an order's or customer's rows in a group, one is marked to count for it. Sums of the marks
+    are the distinct counts, and tasks hold one total per group instead of all its ids.
     """
-    known = orders.dropDuplicates(["order_id"]).select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
-    placed = known.join(shoppers.select("customer_id", "city"), "customer_id", "left")
+    placed = orders.dropDuplicates(["order_id"]).select("order_id", "customer_id", F.trunc("order_date", "month").alias("month"))
     sold = (_lines(lines).join(broadcast_if_small(products.select("product_id", "category")), "product_id", "left")
             .groupBy("order_id", "category").agg(F.sum("_value").alias("_value"))
-            .join(placed, "order_id", "left"))
+            .join(placed, "order_id", "left")
+            .withColumn("_order", F.when(_first_of("order_id", "category"), F.col("order_id"))))
+    # An order has one month and one customer, so from here on numbers of orders add up.
+    bought = (sold.groupBy("customer_id", "month", "category")
+              .agg(F.sum("_value").alias("_value"), F.count("_order").alias("_orders"), F.count("order_id").alias("_category_orders"))
+              .withColumns({"_customer": _first_of("customer_id", "month"), "_month_customer": _first_with("customer_id", "month"),
+                            "_category_customer": _first_with("customer_id", "category")}))
+    homes = shoppers.select("customer_id", "city", _first_of("customer_id", "city").alias("_home"), _first_with("customer_id", "city").alias("_city_home"))
+    cells = bought.join(homes, "customer_id", "left")
     keys = ["month", "city", "category"]
-    cube = sold.cube(*keys).agg(
-        *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys), F.coalesce(F.sum("_value"), F.lit(0)).cast("decimal(32,2)").alias("revenue"),
-        F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("customer_count"))
-    # Without any line there is no group, not even that of the whole.
-    return cube.where("order_count > 0").select(*(f"by_{key}" for key in keys), *keys, "revenue", "order_count", "customer_count")
+    for key in keys:
+        cells = cells.withColumn(f"by_{key}", F.explode(F.array(F.lit(True), F.lit(False))))
+    by_month, by_city, by_category = (F.col(f"by_{key}") for key in keys)
+    home = F.coalesce(F.when(by_city, F.col("_city_home")).otherwise(F.col("_home")), F.lit(True))
+    customer = (F.when(by_month & by_category, True).when(by_month, F.col("_month_customer"))
+                .when(by_category, F.col("_category_customer")).otherwise(F.col("_customer")))
+    cube = (cells.groupBy(*(f"by_{key}" for key in keys), *(F.when(F.col(f"by_{key}"), F.col(key)).alias(key) for key in keys))
+            .agg(F.coalesce(F.sum("_value"), F.lit(0)).cast("decimal(32,2)").alias("revenue"),
+                 F.sum(F.when(home, F.when(by_category, F.col("_category_orders")).otherwise(F.col("_orders"))).otherwise(0)).alias("order_count"),
+                 F.count(F.when(home & customer, F.col("customer_id"))).alias("customer_count")))
+    return cube.where("order_count > 0")
 
 
 def product_demand_forecast(products: DataFrame, orders: DataFrame, lines: DataFrame, cutoff: str = "2024-10-01") -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.sequences import with_rows_below
 from ledgerlens.plans import shop_planning
 from ledgerlens.sources import read_named
+from tests.compare import normalized
+from tests.tables import table
 
 
 def test_rows_below_with_ties_and_a_hot_value(spark):
@@ -34,3 +36,24 @@ def test_forecast_beats_the_last_month_and_ignores_later_orders(spark, data_dir)
     off = forecast.join(sold, ["product_id", "month"], "left").join(last, "product_id", "left").fillna(0, ["units", "last"]).agg(
         F.sum(F.abs(F.col("expected_units") - F.col("units"))), F.sum(F.abs(F.col("last") - F.col("units")))).first()
     assert off[0] <= 0.85 * off[1]
+
+
+def test_sales_cube_equals_distinct_counts_and_copies_no_ids(spark):
+    draw = random.Random(5)
+    some = lambda most: draw.choice([None, *range(most)])
+    cities, kinds, days = [None, "", "Bern", "Oslo"], [None, "", "toys", "books"], [None, "2024-01-31", "2024-02-01", "2024-02-29"]
+    people = table(spark, "shoppers", [{"customer_id": some(9), "city": draw.choice(cities)} for _ in range(14)])  # some have two cities
+    orders = table(spark, "shop_orders", 2 * [{"order_id": at, "customer_id": some(12), "order_date": draw.choice(days)} for at in [None, *range(50)]])
+    products = table(spark, "shop_products", [{"product_id": some(8), "category": draw.choice(kinds)} for _ in range(12)])
+    lines = table(spark, "shop_order_lines", 2 * [{"order_item_id": at, "order_id": some(60), "product_id": some(10), "quantity": some(4), "unit_price": some(9)}
+                                                  for at in range(200)])
+    sold = (lines.distinct().join(orders.distinct(), "order_id", "left").join(people, "customer_id", "left").join(products, "product_id", "left")
+            .withColumn("month", F.trunc("order_date", "month")))
+    keys = ["month", "city", "category"]
+    expected = sold.cube(*keys).agg(
+        *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys), F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).alias("revenue"),
+        F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")).where("order_count > 0")
+    cube = shop_planning.shop_sales_cube(lines, orders, people, products)
+    assert normalized(cube.collect()) == normalized(expected.select(*cube.columns).collect())
+    assert shop_planning.shop_sales_cube(lines.limit(0), orders, people, products).count() == 0
+    assert "Expand" not in cube._jdf.queryExecution().toString()
