Card reports: share passes over the payments

Symptom: card_activity_report_job reads 47.4 million rows for 1.9 million card payments.
Evidence: The plans of one run scan card_payments 23 times after loading it. Six reports need only sums per user and month, seven only payments with a fraud flag or a chargeback, and six only sums per day or per merchant.
Fix: Write these four small tables once, let the same report functions read them instead of all payments, and remove them when the reports are written. Only two reports still read all payments themselves.
Effect: at 1 GB of input CPU 1217 -> 1353 s, shuffle 1.07 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.14 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4889 -> 4556 s, shuffle 8.64 -> 13.23 GB, spill 1.57 -> 0.00 GB, read 20.75 -> 12.89 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 827 -> 570 MB; with hot keys, at 1 GB of input CPU 1348 -> 1257 s, shuffle 0.94 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -7,11 +7,14 @@ declined payments. Repeated payment, flag and chargeback rows multiply exactly a
 relational join would, but no report materialises those pairs: the smaller side is
 first reduced to one row per key with its counts and sums, then joined, so a key
 repeated a million times costs one row.
+
+Reports that only count and sum payments also take rows of ``payment_totals`` for them, so
+several reports can share one pass over the payments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import (
@@ -30,6 +33,31 @@ APPROVED = "approved"
 DECLINED = "declined"
 
 
+def payment_totals(payments: DataFrame, *by: str | Column) -> DataFrame:
+    """One row for all payments alike in ``by``, for reports that need no more than that to tell them apart.
+
+    ``amount`` is their sum; ``payment_count`` and ``amount_count`` are the payments and non-NULL amounts in it.
+    """
+    return payments.groupBy(*by).agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payment_count"), F.count("amount").alias("amount_count"))
+
+
+def disputed_payments(payments: DataFrame, flags: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Payment rows that have a fraud flag or a chargeback; reports on either need no others."""
+    disputes = flags.select("transaction_id").unionByName(chargebacks.select("transaction_id"))
+    return payments.join(disputes, "transaction_id", "left_semi")
+
+
+def _payments_in(payments: DataFrame) -> Column:
+    """How many payments a row stands for: one, unless it is a total."""
+    return F.col("payment_count") if "payment_count" in payments.columns else F.lit(1).cast("long")
+
+
+def _amounts_in(payments: DataFrame) -> Column:
+    """How many non-NULL amounts a row stands for."""
+    return F.col("amount_count") if "amount_count" in payments.columns else F.when(F.col("amount").isNotNull(), 1).otherwise(0)
+
+
 def _merchant_dim(merchants: DataFrame, *columns: str) -> DataFrame:
     return broadcast_if_small(merchants.select("merchant_id", *columns))
 
@@ -53,15 +81,15 @@ def daily_volume_and_value(payments: DataFrame, by_date: bool = False) -> DataFr
     """Payment count and rounded value per day of month (all months merged), or per date."""
     day = F.to_date("transaction_time") if by_date else F.dayofmonth("transaction_time")
     return payments.groupBy(day.alias("day")).agg(
-        F.count(F.lit(1)).alias("transaction_count"), money_total("amount").alias("transaction_value"))
+        F.sum(_payments_in(payments)).alias("transaction_count"), money_total("amount").alias("transaction_value"))
 
 
 def approval_rate(payments: DataFrame) -> DataFrame:
     """One row: approved and declined counts, and approved as a percentage of all rows."""
     totals = payments.agg(
-        F.sum(F.when(F.col("status") == APPROVED, 1).otherwise(0)).cast("long").alias("approved"),
-        F.sum(F.when(F.col("status") == DECLINED, 1).otherwise(0)).cast("long").alias("declined"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.when(F.col("status") == APPROVED, _payments_in(payments)).otherwise(0)).alias("approved"),
+        F.sum(F.when(F.col("status") == DECLINED, _payments_in(payments)).otherwise(0)).alias("declined"),
+        F.sum(_payments_in(payments)).alias("_rows"),
     )
     return totals.select("approved", "declined", round_ratio("approved", "_rows").alias("approval_rate"))
 
@@ -76,7 +104,7 @@ def avg_value_by_category(payments: DataFrame, merchants: DataFrame) -> DataFram
     """Mean payment amount per merchant category; payments of unknown merchants drop."""
     per_category = rollup_by_dimension(
         payments, merchants, "merchant_id", ["category"], [],
-        {"_amount": F.col("amount"), "_amounts": F.when(F.col("amount").isNotNull(), 1).otherwise(0)})
+        {"_amount": F.col("amount"), "_amounts": _amounts_in(payments)})
     return small_sorted(per_category.select("category", exact_mean("_amount", "_amounts").alias("avg_value")),
                         F.desc_nulls_last("avg_value"), "category")
 
@@ -96,7 +124,7 @@ def recent_daily_counts(payments: DataFrame, days: int = 30, calendar: bool = Fa
             (F.col("transaction_time") >= F.date_sub(end, days - 1).cast("timestamp_ntz"))
             & (F.col("transaction_time") < F.date_add(end, 1).cast("timestamp_ntz")))
     daily = source.groupBy(F.to_date("transaction_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("num_of_transactions"))
+        F.sum(_payments_in(payments)).alias("num_of_transactions"))
     if not calendar:
         return top_rows(daily, [F.desc("day")], days)
     if as_of is None:
@@ -121,7 +149,7 @@ def user_monthly_avg_value(payments: DataFrame, by_year: bool = False) -> DataFr
         keys.append(F.year("transaction_time").alias("year"))
     keys.append(F.month("transaction_time").alias("month"))
     grouped = payments.groupBy(*keys).agg(
-        F.sum("amount").alias("_amount"), F.count("amount").alias("_amounts"))
+        F.sum("amount").alias("_amount"), F.sum(_amounts_in(payments)).alias("_amounts"))
     names = ["user_id", "year", "month"] if by_year else ["user_id", "month"]
     return grouped.select(*names, exact_mean("_amount", "_amounts").alias("avg_value"))
 
@@ -151,12 +179,16 @@ def early_activated_users(cardholders: DataFrame, payments: DataFrame, within_da
             .select("user_id", "signup_date", "transaction_date", "days_to_transaction"))
 
 
-def fraud_rate(payments: DataFrame, flags: DataFrame) -> DataFrame:
-    """Flags with a value as a percentage of payment rows left-joined to the flags (4 decimals)."""
+def fraud_rate(payments: DataFrame, flags: DataFrame, flagged: DataFrame | None = None) -> DataFrame:
+    """Flags with a value as a percentage of payment rows left-joined to the flags (4 decimals).
+
+    ``flagged`` has at least the payments with flags; without it they are looked up in ``payments``.
+    """
+    flagged = payments if flagged is None else flagged
     # Each payment is a row of its own, and one flagged n times is n - 1 rows more.
-    more = (payments.select("transaction_id").join(_flags_per_payment(flags), "transaction_id")
+    more = (flagged.select("transaction_id").join(_flags_per_payment(flags), "transaction_id")
             .select((F.col("_flag_rows") - 1).alias("_rows"), "_flags"))
-    totals = (payments.select(F.lit(1).cast("long").alias("_rows"), F.lit(0).cast("long").alias("_flags")).unionByName(more)
+    totals = (payments.select(_payments_in(payments).alias("_rows"), F.lit(0).cast("long").alias("_flags")).unionByName(more)
               .agg(F.sum("_rows").alias("_rows"), F.sum("_flags").alias("_flags")))
     return totals.select(round_ratio("_flags", "_rows", digits=4).alias("fraud_rate"))
 

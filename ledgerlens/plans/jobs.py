@@ -10,14 +10,15 @@ lineage to the raw files and lets every report scan compact typed columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.operators.versions import publish
+from ledgerlens.operators.versions import publish, remove_version, table_root, write_version
 from ledgerlens.plans import cards, commerce, schemes
 from ledgerlens.sources.loader import read_named, read_table, table_path
 from ledgerlens.sources.schemas import CARD_TABLES, COMMERCE_TABLES, SCHEME_TABLES
@@ -99,6 +100,22 @@ def _loaded(spark: SparkSession, database: str, names) -> dict[str, DataFrame]:
     return {name: spark.table(f"`{database}`.`{name}`") for name in names}
 
 
+@contextmanager
+def _written_once(spark: SparkSession, database: str, frames: dict[str, DataFrame]) -> Iterator[list[DataFrame]]:
+    """``frames`` written below ``database`` for several reports to read, and removed afterwards."""
+
+    def write(name: str) -> str:
+        return write_version(frames[name], table_root(spark, f"{database}.{name}"))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        paths = list(pool.map(write, list(frames)))
+    try:
+        yield [spark.read.schema(frame.schema).parquet(path) for frame, path in zip(frames.values(), paths)]
+    finally:
+        for path in paths:
+            remove_version(spark, path)
+
+
 def scheme_reliability_report_job(spark: SparkSession, source_root: str, database: str,
                                   fmt: str = "parquet") -> DataFrame:
     """Load the scheme tables and write the ten scheme reliability reports."""
@@ -128,30 +145,37 @@ def card_activity_report_job(spark: SparkSession, source_root: str, database: st
     t = _loaded(spark, database, CARD_TABLES)
     pay, merch, holders = t["card_payments"], t["card_merchants"], t["cardholders"]
     flags, cbs = t["card_fraud_flags"], t["card_chargebacks"]
-    reports = {
-        "daily_volume_and_value": lambda: cards.daily_volume_and_value(pay),
-        "approval_rate": lambda: cards.approval_rate(pay),
-        "top_merchants_by_value": lambda: cards.top_merchants_by_value(pay),
-        "avg_value_by_category": lambda: cards.avg_value_by_category(pay, merch),
-        "recent_daily_counts": lambda: cards.recent_daily_counts(pay),
-        "top_users_by_amount": lambda: cards.top_users_by_amount(pay),
-        "user_monthly_avg_value": lambda: cards.user_monthly_avg_value(pay),
-        "multi_category_users": lambda: cards.multi_category_users(pay, merch),
-        "early_activated_users": lambda: cards.early_activated_users(holders, pay),
-        "fraud_rate": lambda: cards.fraud_rate(pay, flags),
-        "merchant_fraud_counts": lambda: cards.merchant_fraud_counts(merch, pay, flags),
-        "fraud_value_by_category": lambda: cards.fraud_value_by_category(merch, pay, flags),
-        "repeat_fraud_users": lambda: cards.repeat_fraud_users(holders, pay, flags),
-        "chargeback_rate": lambda: cards.chargeback_rate(cbs, pay),
-        "merchant_chargeback_totals": lambda: cards.merchant_chargeback_totals(cbs, pay, merch),
-        "category_chargeback_rate": lambda: cards.category_chargeback_rate(cbs, pay, merch),
-        "monthly_active_users": lambda: cards.monthly_active_users(pay),
-        "monthly_retention": lambda: cards.monthly_retention(pay),
-        "monthly_retention_by_start": lambda: cards.monthly_retention_by_start(pay),
-        "user_spend_spikes": lambda: cards.user_spend_spikes(pay),
-        "category_revenue_share": lambda: cards.category_revenue_share(pay, merch),
+    day = F.to_date("transaction_time")
+    shared = {
+        "payments_by_day": cards.payment_totals(pay, day.cast("timestamp_ntz").alias("transaction_time")),
+        "payments_by_merchant": cards.payment_totals(pay, "merchant_id", "status"),
+        "payments_by_user": cards.payment_totals(pay, "user_id", F.trunc(day, "month").cast("timestamp_ntz").alias("transaction_time")),
+        "disputed_payments": cards.disputed_payments(pay, flags, cbs),
     }
-    return write_reports(spark, database, reports)
+    with _written_once(spark, database, shared) as (by_day, by_merchant, by_user, disputed):
+        return write_reports(spark, database, {
+            "daily_volume_and_value": lambda: cards.daily_volume_and_value(by_day),
+            "approval_rate": lambda: cards.approval_rate(by_merchant),
+            "top_merchants_by_value": lambda: cards.top_merchants_by_value(by_merchant),
+            "avg_value_by_category": lambda: cards.avg_value_by_category(by_merchant, merch),
+            "recent_daily_counts": lambda: cards.recent_daily_counts(by_day),
+            "top_users_by_amount": lambda: cards.top_users_by_amount(by_user),
+            "user_monthly_avg_value": lambda: cards.user_monthly_avg_value(by_user),
+            "multi_category_users": lambda: cards.multi_category_users(pay, merch),
+            "early_activated_users": lambda: cards.early_activated_users(holders, pay),
+            "fraud_rate": lambda: cards.fraud_rate(by_merchant, flags, disputed),
+            "merchant_fraud_counts": lambda: cards.merchant_fraud_counts(merch, disputed, flags),
+            "fraud_value_by_category": lambda: cards.fraud_value_by_category(merch, disputed, flags),
+            "repeat_fraud_users": lambda: cards.repeat_fraud_users(holders, disputed, flags),
+            "chargeback_rate": lambda: cards.chargeback_rate(cbs, disputed),
+            "merchant_chargeback_totals": lambda: cards.merchant_chargeback_totals(cbs, disputed, merch),
+            "category_chargeback_rate": lambda: cards.category_chargeback_rate(cbs, disputed, merch),
+            "monthly_active_users": lambda: cards.monthly_active_users(by_user),
+            "monthly_retention": lambda: cards.monthly_retention(by_user),
+            "monthly_retention_by_start": lambda: cards.monthly_retention_by_start(by_user),
+            "user_spend_spikes": lambda: cards.user_spend_spikes(by_user),
+            "category_revenue_share": lambda: cards.category_revenue_share(by_merchant, merch),
+        })
 
 
 def commerce_report_job(spark: SparkSession, source_root: str, database: str,

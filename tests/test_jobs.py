@@ -6,8 +6,8 @@ import os
 import subprocess
 import sys
 
-from ledgerlens.operators.versions import versions
-from ledgerlens.plans import commerce, jobs, schemes
+from ledgerlens.operators.versions import publish, versions
+from ledgerlens.plans import commerce, folder_reports, jobs, schemes
 from ledgerlens.sources.loader import read_named
 from ledgerlens.streaming.jobs import latest_per_key
 from tests.compare import normalized
@@ -84,3 +84,21 @@ def test_links_audit_counts_and_keeps_lost_rows(spark, data_dir, scratch):
         lost = [line for line in rows if line[column] is not None and line[column] not in known]
         assert (row.row_count, row.null_count, row.unmatched_count) == (len(rows), sum(line[column] is None for line in rows), len(lost))
         assert normalized(spark.table(f"links_test.unmatched_{child}_{column}").collect()) == normalized(lost)
+
+
+def test_card_reports_share_passes_over_the_payments(spark, data_dir, scratch, monkeypatch):
+    root = os.path.join(data_dir, "odd")
+    jobs.ensure_database(spark, "card_passes", _location(scratch, "card_passes"))
+    reads = []
+
+    def noted(df, table):
+        if not table.endswith(".card_payments"):
+            reads.append(df._jdf.queryExecution().optimizedPlan().toString().count("card_passes.card_payments"))
+        return publish(df, table)
+
+    monkeypatch.setattr(jobs, "publish", noted)
+    counts = {row.report: row.row_count for row in jobs.card_activity_report_job(spark, root, "card_passes").collect()}
+    monkeypatch.undo()
+    assert sum(reads) == 2
+    for name in counts:
+        assert normalized(spark.table(f"card_passes.{name}").collect()) == normalized(getattr(folder_reports, name)(spark, root).collect()), name
