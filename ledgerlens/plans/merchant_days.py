Merchant day totals: let each month skip other months' payments

Symptom: refresh_merchant_day_totals_job reads 49.9 million rows for 1.9 million card payments.
Evidence: Every month of arrivals is a run of its own and scans the whole table, as Spark doesn't skip Parquet data by a timestamp without time zone.
Fix: Write the needed columns once with the arrival month as text, let each run filter on it, and remove the copy at the end. Dividing the copy into a folder per month was tried too, but its sort raised the largest task from 80 to 383 MB at 15 million payments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 658 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 10.64 -> 1.49 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 2306 -> 1618 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 63.78 -> 9.06 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 169 -> 336 MB; with hot keys, at 1 GB of input CPU 667 -> 678 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 1.47 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.versions import publish, table_root, versions, write_version
+from ledgerlens.operators.versions import publish, remove_version, table_root, versions, write_version
 
 #: Items of a daily summary; about 0.3% of the ranks it gives are off, and its size stays bounded.
 SUMMARY_ITEMS = 1024
@@ -48,17 +48,33 @@ def merchant_day_totals(spark: SparkSession, table: str) -> DataFrame:
             .agg(F.sum("payment_count").alias("payment_count"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount")))
 
 
+def _arrival_month() -> Column:
+    return F.date_format("received_at", "yyyyMM").alias("month")
+
+
 def arrival_months(payments: DataFrame) -> list[str]:
     """Months in which payments arrived, oldest first."""
-    months = payments.select(F.date_format("received_at", "yyyyMM").alias("month")).distinct()
+    months = payments.select(_arrival_month()).distinct()
     return sorted(row["month"] for row in months.collect())  # bounded by the calendar
 
 
 def refresh_merchant_day_totals(payments: DataFrame, table: str) -> DataFrame:
-    """Apply every month of arrivals to ``table``, oldest first, each in a run of its own; returns the totals."""
-    for month in arrival_months(payments):
-        add_month(payments, table, month)
-    return merchant_day_totals(payments.sparkSession, table)
+    """Apply every month of arrivals to ``table``, oldest first, each in a run of its own; returns the totals.
+
+    Spark skips no Parquet pages by a timestamp without zone, so runs read a copy with the month as text:
+    where payments are stored roughly as they came, a run skips most of the other months' pages.
+    """
+    spark = payments.sparkSession
+    months = arrival_months(payments)
+    dated = payments.select("transaction_id", "merchant_id", "transaction_time", "amount", "received_at", _arrival_month())
+    copy = write_version(dated, f"{table_root(spark, table)}_arrivals")
+    try:
+        arrivals = spark.read.schema(dated.schema).parquet(copy)
+        for month in months:
+            add_month(arrivals.where(F.col("month") == month), table, month)
+    finally:
+        remove_version(spark, copy)
+    return merchant_day_totals(spark, table)
 
 
 def daily_amount_summaries(payments: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.versions import table_root, versions
 from ledgerlens.plans import jobs, merchant_days
 from ledgerlens.sources import read_named
 from tests.compare import duckdb_answer, normalized
@@ -51,6 +52,20 @@ def test_totals_equal_those_of_all_payments(spark, data_dir, scratch):
     assert got.columns == columns and normalized(got.collect()) == normalized(expected)
 
 
+def test_each_month_is_given_its_own_payments_alone(spark, data_dir, scratch, monkeypatch):
+    paid = read_named(spark, os.path.join(data_dir, "odd"), "card_payments")
+    name, read, add_month = f"{database(spark, scratch)}.totals", {}, merchant_days.add_month
+
+    def noted(payments, table, month):
+        read[month] = payments.count()
+        add_month(payments, table, month)
+
+    monkeypatch.setattr(merchant_days, "add_month", noted)
+    merchant_days.refresh_merchant_day_totals(paid, name)
+    assert list(read) == merchant_days.arrival_months(paid) and sum(read.values()) == paid.count()
+    assert versions(spark, f"{table_root(spark, name)}_arrivals", finished=False) == []
+
+
 def test_percentiles_from_summaries_are_within_a_hundredth(spark, data_dir, scratch):
     paid = read_named(spark, os.path.join(data_dir, "sf0.1"), "card_payments")
     paid = paid.withColumn("merchant_id", F.when(F.col("merchant_id") % 2 == 0, 0).otherwise(F.col("merchant_id")))  # one merchant with half of all
